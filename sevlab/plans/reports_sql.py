@@ -2,7 +2,7 @@
 ``accident_reports``.  Tests run these next to the Spark jobs and compare."""
 
 # Wind direction recode, the same map as presets.WIND_DIRECTION_MAP.
-_WIND = """CASE Wind_Direction
+WIND_RECODE = """CASE Wind_Direction
     WHEN 'Calm' THEN 'CALM' WHEN 'South' THEN 'S' WHEN 'West' THEN 'W' WHEN 'North' THEN 'N'
     WHEN 'East' THEN 'E' WHEN 'Variable' THEN 'VAR' WHEN 'WSW' THEN 'SW' WHEN 'WNW' THEN 'NW'
     WHEN 'NNW' THEN 'NW' WHEN 'SSE' THEN 'SE' WHEN 'SSW' THEN 'SW' WHEN 'ESE' THEN 'SE'
@@ -34,7 +34,7 @@ PREPARED_CTE = f"""prepared AS (
            (isodow(Start_Time) - 1)::INT AS Start_Weekday
     FROM (
       SELECT * EXCLUDE ({_EARLY_DROP})
-        REPLACE ({_WIND} AS Wind_Direction,
+        REPLACE ({WIND_RECODE} AS Wind_Direction,
                  CAST(Start_Time AS TIMESTAMP) AS Start_Time,
                  CAST(End_Time AS TIMESTAMP) AS End_Time)
       FROM accident_reports)))"""
@@ -74,13 +74,13 @@ cleaned AS (SELECT DISTINCT * FROM complete)"""
 
 CLEAN_REPORTS_SQL = f"WITH {CLEANED_CTE}\nSELECT * FROM cleaned"
 
-NORMALIZE_WIND_DIRECTION_SQL = f"SELECT ID, {_WIND} AS Wind_Direction FROM accident_reports"
+NORMALIZE_WIND_DIRECTION_SQL = f"SELECT ID, {WIND_RECODE} AS Wind_Direction FROM accident_reports"
 
 DROP_UNUSED_COLUMNS_SQL = f"SELECT * EXCLUDE ({_EARLY_DROP}, ID) FROM accident_reports"
 
 CALM_WIND_SPEED_FILL_SQL = f"""SELECT ID, Wind_Direction,
   coalesce(Wind_Speed_mph, CASE WHEN Wind_Direction = 'CALM' THEN 0.0 END) AS Wind_Speed_mph
-FROM (SELECT ID, {_WIND} AS Wind_Direction, Wind_Speed_mph FROM accident_reports)"""
+FROM (SELECT ID, {WIND_RECODE} AS Wind_Direction, Wind_Speed_mph FROM accident_reports)"""
 
 DROP_INCOMPLETE_ROWS_SQL = f"""SELECT * EXCLUDE ({_EARLY_DROP}, ID) FROM accident_reports
 WHERE COLUMNS(* EXCLUDE ({_EARLY_DROP}, ID)) IS NOT NULL
