@@ -135,23 +135,16 @@ def prepare_for_fill(df: DataFrame) -> DataFrame:
     return calm_wind_speed_fill(df)
 
 
-def fill_from_groups(df: DataFrame, materialize: bool = True) -> DataFrame:
-    """Impute readings and categories from the (State, Start_Month) statistics of ``df`` itself.
-
-    The statistics table is small (one row per state and month), so it is
-    checkpointed to the shared folder, counted, and broadcast when its size
-    allows.  The large table is then scanned once more for the fill.
-    """
-    stats = group_fill_statistics(df)
-    if materialize:
-        stats = cut_lineage(stats)
-        return apply_group_fill(df, stats, stats_rows=stats.count())
-    return apply_group_fill(df, stats)
+def clean_with_statistics(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole cleaning run, also returning the (State, Start_Month) fill
+    statistics it used, so they can be stored beside a model."""
+    require_columns(df, presets.REQUIRED_FOR_CLEANING)
+    prepared = prepare_for_fill(df)
+    stats = cut_lineage(group_fill_statistics(prepared), "fill-statistics")
+    filled = apply_group_fill(prepared, stats, stats_rows=stats.count())
+    return drop_duplicate_rows(drop_incomplete_rows(filled)), stats
 
 
 def clean_reports(df: DataFrame) -> DataFrame:
     """The whole cleaning run on raw reports (see the module docstring)."""
-    require_columns(df, presets.REQUIRED_FOR_CLEANING)
-    prepared = prepare_for_fill(df)
-    filled = fill_from_groups(prepared)
-    return drop_duplicate_rows(drop_incomplete_rows(filled))
+    return clean_with_statistics(df)[0]
