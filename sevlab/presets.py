@@ -138,3 +138,57 @@ SAMPLE_SIZE = 200_000
 TEST_SIZE = 0.2
 CV_FOLDS = 5
 FOREST_ROW_CAP = 20_000
+
+# Columns of a raw accident report, in table order, with their Spark types.
+REPORT_COLUMNS = (
+    ("ID", "string"),
+    ("Severity", "int"),
+    ("Start_Time", "string"),
+    ("End_Time", "string"),
+    ("Start_Lat", "double"),
+    ("Start_Lng", "double"),
+    ("End_Lat", "double"),
+    ("End_Lng", "double"),
+    ("Distance_mi", "double"),
+    ("Description", "string"),
+    ("Number", "double"),
+    ("Street", "string"),
+    ("Side", "string"),
+    ("City", "string"),
+    ("County", "string"),
+    ("State", "string"),
+    ("Zipcode", "string"),
+    ("Country", "string"),
+    ("Timezone", "string"),
+    ("Airport_Code", "string"),
+    ("Weather_Timestamp", "string"),
+    ("Temperature_F", "double"),
+    ("Wind_Chill_F", "double"),
+    ("Humidity_pct", "double"),
+    ("Pressure_in", "double"),
+    ("Visibility_mi", "double"),
+    ("Wind_Direction", "string"),
+    ("Wind_Speed_mph", "double"),
+    ("Precipitation_in", "double"),
+    ("Weather_Condition", "string"),
+    ("Amenity", "boolean"),
+    ("Bump", "boolean"),
+    ("Crossing", "boolean"),
+    ("Give_Way", "boolean"),
+    ("Junction", "boolean"),
+    ("No_Exit", "boolean"),
+    ("Railway", "boolean"),
+    ("Roundabout", "boolean"),
+    ("Station", "boolean"),
+    ("Stop", "boolean"),
+    ("Traffic_Calming", "boolean"),
+    ("Traffic_Signal", "boolean"),
+    ("Turning_Loop", "boolean"),
+    ("Sunrise_Sunset", "string"),
+    ("Civil_Twilight", "string"),
+    ("Nautical_Twilight", "string"),
+    ("Astronomical_Twilight", "string"),
+)
+
+# Columns every delivered report file must have.
+REQUIRED_IN_FEED = ("ID", "Severity", "Start_Time", "End_Time", "State", "Wind_Direction")
