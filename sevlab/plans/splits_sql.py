@@ -4,7 +4,7 @@ from sevlab.plans.reports_sql import CLEANED_CTE
 
 SPLIT_CLASS_COUNTS_SQL = f"""WITH {CLEANED_CTE},
 classes AS (SELECT Severity, count(*) AS n_c FROM cleaned GROUP BY Severity),
-sizes AS (SELECT sum(n_c) AS n, sum(n_c) - ceil(0.2 * sum(n_c)) AS n_train FROM classes),
+sizes AS (SELECT sum(n_c)::BIGINT AS n, (sum(n_c) - ceil(0.2 * sum(n_c)))::BIGINT AS n_train FROM classes),
 shares AS (
   SELECT Severity, n_c, n, n_train, (n_train * n_c) // n AS base, (n_train * n_c) % n AS rem
   FROM classes, sizes),
