@@ -28,24 +28,17 @@ class StreamPaths:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` of ``folder`` as they appear."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema if _exists(spark, folder, name) else None
-    reader = spark.readStream.option("pathGlobFilter", f"{name}*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
+    """Stream the Parquet files ``<name>*.parquet`` of ``folder`` as they appear.
+
+    The schema is taken from the matching files already present."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, folder: str, name: str) -> bool:
-    try:
-        spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-        return True
-    except Exception:
-        return False
-
-
 def _run(query_writer, paths: StreamPaths) -> None:
     """Process everything available, then stop; progress stays in the checkpoint."""
     q = query_writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
