@@ -304,3 +304,16 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     prep = prepare(spark, folder)
     metrics = Mo.test_metrics(model, prep.test)
     return _metrics_frame(spark, metrics, {"model_name": model.kind}, "model_name string")
+
+
+def stratified_folds(spark: SparkSession, folder: str, k: int = presets.CV_FOLDS) -> DataFrame:
+    """Engineered training rows with ``fold`` 0..k-1, even class shares per fold."""
+    from sevlab.operators.sampling import stratified_folds as assign_folds
+
+    prep = prepare(spark, folder)
+    return assign_folds(prep.train.drop("split"), presets.TARGET, k, presets.SEED_SAMPLE)
+
+
+def cap_training_rows(spark: SparkSession, folder: str, cap: int = presets.FOREST_ROW_CAP) -> DataFrame:
+    """The training rows the forest search and fit use: the first ``cap`` in a seeded order."""
+    return capped_train(prepare(spark, folder), cap).drop("split")
