@@ -33,7 +33,7 @@ from sevlab.operators import trees as T
 from sevlab.operators.encoding import apply_ranges, fit_ranges, label_from_index, label_index
 from sevlab.operators.metrics import evaluate
 from sevlab.operators.sampling import stratified_folds
-from sevlab.session import cut_lineage, scratch_path
+from sevlab.session import cut_lineage, scratch_path, spread
 
 # Threshold bins per feature for tree splits; more bins come closer to exact splits.
 MAX_BINS = 64
@@ -41,6 +41,10 @@ MAX_BINS = 64
 UNLIMITED_DEPTH = 30
 # Independent fits submitted at once during a grid search.
 GRID_PARALLELISM = 4
+# Forests: memory for split statistics per growing pass (more memory, fewer
+# passes over the data), and node ids cached between passes instead of
+# re-walking every tree for every row.
+NODE_MEMORY_MB = 1024
 
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1")
 
@@ -142,7 +146,7 @@ def train_logistic_regression(
     n = train.count()
     ranges = dict(ranges) if ranges is not None else fit_ranges(train, list(feature_cols))
     shell = SeverityModel("logistic_regression", None, list(feature_cols), list(label_levels), ranges=ranges)
-    data = with_label(shell.assemble(train), label_levels)
+    data = spread(with_label(shell.assemble(train), label_levels))
     lr = LogisticRegression(
         family="multinomial",
         maxIter=max_iter,
@@ -182,6 +186,8 @@ def _forest(
         featureSubsetStrategy=subset,
         impurity="gini",
         maxBins=MAX_BINS,
+        maxMemoryInMB=NODE_MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed,
     )
 
@@ -206,7 +212,7 @@ def fit_decision_tree(
     seed: int = presets.SEED_MODEL,
 ) -> SeverityModel:
     shell = SeverityModel("decision_tree", None, list(feature_cols), list(label_levels))
-    data = with_label(shell.assemble(train), label_levels)
+    data = spread(with_label(shell.assemble(train), label_levels))
     fitted = _tree(max_depth, min_samples_leaf, seed).fit(data)
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, DecisionTreeClassificationModel
@@ -229,7 +235,7 @@ def fit_forest(
     seed: int = presets.SEED_MODEL,
 ) -> SeverityModel:
     shell = SeverityModel(kind, None, list(feature_cols), list(label_levels))
-    data = with_label(shell.assemble(train), label_levels)
+    data = spread(with_label(shell.assemble(train), label_levels))
     fitted = _forest(n_trees, max_depth, min_samples_leaf, bootstrap, subset, seed).fit(data)
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, RandomForestClassificationModel
@@ -290,7 +296,7 @@ def grid_search_tree(
     cands = [_tree_params(c) for c in candidates] or [(None, None, 1)]
     folded = _folded(train.select(presets.TARGET, *feature_cols), k, fold_seed)
     shell = SeverityModel("decision_tree", None, list(feature_cols), list(label_levels))
-    data = cut_lineage(with_label(shell.assemble(folded), label_levels).select("label", "features", "fold"), "cv")
+    data = spread(cut_lineage(with_label(shell.assemble(folded), label_levels).select("label", "features", "fold"), "cv"))
     leaves = sorted({c[2] for c in cands})
     deepest = max((UNLIMITED_DEPTH if d is None else d) for d, _, _ in cands)
 

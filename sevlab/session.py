@@ -69,3 +69,14 @@ def join_lookup(
     n = lookup.count() if lookup_rows is None else lookup_rows
     side = F.broadcast(lookup) if n <= row_limit else lookup
     return big.join(side, on=on, how=how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small table at least as many partitions as the cluster has cores.
+
+    Intermediate tables written to the checkpoint folder can be a single file,
+    which would make every iterative job over it (model fits) run in one task.
+    Large tables already have enough partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
