@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevlab import presets
+from sevlab import __version__, presets
 from sevlab.operators import models as Mo
 from sevlab.operators.cleaning import apply_group_fill, clean_with_statistics, prepare_for_fill
 from sevlab.operators.encoding import engineer_features, feature_columns, fit_label_levels
@@ -224,7 +224,7 @@ def model_home(spark: SparkSession, folder: str) -> str:
     if not base:
         base = scratch_path(spark, "x").rsplit("/", 1)[0] + "/sevlab-models"
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return f"{base}/{tag}/best_severity_model"
+    return f"{base}/{tag}/best_severity_model-v{__version__}"
 
 
 def save_bundle(path: str, model: Mo.SeverityModel, prep: Prepared) -> None:
