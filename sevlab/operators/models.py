@@ -40,7 +40,7 @@ MAX_BINS = 64
 # Depth used for an unlimited ``max_depth`` (MLlib's largest).
 UNLIMITED_DEPTH = 30
 # Independent fits submitted at once during a grid search.
-GRID_PARALLELISM = 4
+GRID_PARALLELISM = 8
 # Forests: memory for split statistics per growing pass (more memory, fewer
 # passes over the data), and node ids cached between passes instead of
 # re-walking every tree for every row.
