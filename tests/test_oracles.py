@@ -8,6 +8,8 @@ from sevlab.plans import (
     evaluation_sql,
     features,
     features_sql,
+    modelling,
+    modelling_sql,
     reports,
     reports_sql,
     splits,
@@ -50,6 +52,7 @@ CASES = (
     + [(evaluation, evaluation_sql, n) for n in EVALUATION_JOBS]
     + [(features, features_sql, n) for n in FEATURE_JOBS]
     + [(splits, splits_sql, "split_class_counts")]
+    + [(modelling, modelling_sql, "grid_candidates")]
 )
 
 
