@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sevlab import __version__
 from sevlab.plans.modelling import _saved_or_trained
 from sevlab.session import scratch_path
 from sevlab.streaming import jobs as J
@@ -22,7 +23,7 @@ def stream_paths(spark: SparkSession, folder: str, name: str) -> J.StreamPaths:
     if not base:
         base = scratch_path(spark, "x").rsplit("/", 1)[0] + "/sevlab-streams"
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    home = f"{base}/{tag}/{name}"
+    home = f"{base}/{tag}/{name}-v{__version__}"
     return J.StreamPaths(table=f"{home}/table", checkpoint=f"{home}/checkpoint")
 
 
