@@ -23,7 +23,7 @@ from sevlab.operators.encoding import engineer_features, feature_columns, fit_la
 from sevlab.operators.sampling import sample_rows
 from sevlab.plans.features import engineer_train_test_split
 from sevlab.plans.splits import sample_and_split_cleaned
-from sevlab.session import cut_lineage, scratch_path
+from sevlab.session import cut_lineage, lasting_path
 from sevlab.sources.tables import read_table
 
 # Session setting naming the folder where saved models live.
@@ -216,15 +216,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_home(spark: SparkSession, folder: str) -> str:
-    """Where the best model for the reports in ``folder`` is kept.
-
-    The base folder is the session setting ``sevlab.model.dir``, else a
-    ``sevlab-models`` folder in the shared checkpoint directory."""
-    base = spark.conf.get(MODEL_DIR_CONF, None)
-    if not base:
-        base = scratch_path(spark, "x").rsplit("/", 1)[0] + "/sevlab-models"
+    """Where the best model for the reports in ``folder`` is kept: under the
+    session setting ``sevlab.model.dir``, else in the shared checkpoint folder."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return f"{base}/{tag}/best_severity_model-v{__version__}"
+    return lasting_path(spark, MODEL_DIR_CONF, "models", tag, f"best_severity_model-v{__version__}")
 
 
 def save_bundle(path: str, model: Mo.SeverityModel, prep: Prepared) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sevlab import __version__
 from sevlab.plans.modelling import _saved_or_trained
-from sevlab.session import scratch_path
+from sevlab.session import lasting_path
 from sevlab.streaming import jobs as J
 
 # Session setting naming the folder where streaming tables and progress live.
@@ -19,11 +19,10 @@ STREAM_DIR_CONF = "sevlab.stream.dir"
 
 
 def stream_paths(spark: SparkSession, folder: str, name: str) -> J.StreamPaths:
-    base = spark.conf.get(STREAM_DIR_CONF, None)
-    if not base:
-        base = scratch_path(spark, "x").rsplit("/", 1)[0] + "/sevlab-streams"
+    """Table and progress folders of a streaming job over ``folder``; they
+    outlive the application, so a restarted job resumes."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    home = f"{base}/{tag}/{name}-v{__version__}"
+    home = lasting_path(spark, STREAM_DIR_CONF, "streams", tag, f"{name}-v{__version__}")
     return J.StreamPaths(table=f"{home}/table", checkpoint=f"{home}/checkpoint")
 
 

@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    Jobs that cut lineage or persist model artifacts write here.  The
-    directory comes from ``spark.checkpoint.dir``; it must be set (a shared
-    file system on a cluster).
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (a shared file system on a cluster)."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     if base.startswith("file:"):
         base = base[len("file:") :]
-    return f"{base.rstrip('/')}/sevlab-{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one intermediate table, under the shared checkpoint folder."""
+    return f"{checkpoint_base(spark)}/sevlab-scratch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, setting: str, *parts: str) -> str:
+    """A folder that outlives the application (saved models, stream progress).
+
+    It lies under the session setting ``setting`` when given, else under
+    ``sevlab`` in the shared checkpoint folder, so a restarted application
+    finds it again."""
+    base = spark.conf.get(setting, None) or f"{checkpoint_base(spark)}/sevlab"
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
