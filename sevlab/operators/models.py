@@ -33,7 +33,7 @@ from sevlab.operators import trees as T
 from sevlab.operators.encoding import apply_ranges, fit_ranges, label_from_index, label_index
 from sevlab.operators.metrics import evaluate
 from sevlab.operators.sampling import stratified_folds
-from sevlab.session import cut_lineage, scratch_path, spread
+from sevlab.session import cut_lineage, ensure_checkpoint_dir, scratch_path, spread
 
 # Threshold bins per feature for tree splits; more bins come closer to exact splits.
 MAX_BINS = 64
@@ -139,7 +139,7 @@ def train_logistic_regression(
     """Min-max scale (ranges from train unless given), then a multinomial
     logistic regression with an L2 penalty of strength ``c`` on the weights.
 
-    scikit-learn's objective ``C * sum(loss) + |w|^2 / 2`` divided by
+    The C-parameterised objective ``C * sum(loss) + |w|^2 / 2`` divided by
     ``C * n`` is MLlib's ``mean(loss) + regParam * |w|^2 / 2`` with
     ``regParam = 1 / (C * n)``; intercepts are not penalised in either.
     """
@@ -236,6 +236,8 @@ def fit_forest(
 ) -> SeverityModel:
     shell = SeverityModel(kind, None, list(feature_cols), list(label_levels))
     data = spread(with_label(shell.assemble(train), label_levels))
+    # Cached node ids are checkpointed every few passes, into the shared folder.
+    ensure_checkpoint_dir(train.sparkSession)
     fitted = _forest(n_trees, max_depth, min_samples_leaf, bootstrap, subset, seed).fit(data)
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, RandomForestClassificationModel

@@ -14,7 +14,7 @@ cut is scored from those counts alone, without touching the rows again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -160,5 +160,3 @@ def balanced_accuracy_from_counts(
     classes = [c for c, n in support.items() if n > 0]
     return sum(correct.get(c, 0) / support[c] for c in classes) / len(classes) if classes else 0.0
 
-
-ScoreFn = Callable[[Sequence[float]], float]

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevlab import presets
 from sevlab.operators import metrics as M
 from sevlab.operators.models import SeverityModel
 from sevlab.sources.feed_csv import fields_by_name, parse_data_records, parse_headers
@@ -115,6 +114,3 @@ def metrics_from_confusion(confusion: DataFrame) -> DataFrame:
     summary = M.summary_metrics(M.class_stats(confusion, groups), groups)
     return summary.select(*groups, "accuracy", "precision", "recall", "f1", "balanced_accuracy")
 
-
-def report_schema() -> str:
-    return ", ".join(f"{n} {t}" for n, t in presets.REPORT_COLUMNS)

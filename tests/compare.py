@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import duckdb
-import pyarrow.parquet as pq
 
 TABLES = ("accident_reports", "report_feed_lines", "scored_reports", "tuning_grids")
 
