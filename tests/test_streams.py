@@ -79,3 +79,27 @@ def test_score_stream_restart(spark, small, scratch_dir):
     assert got == want
     assert len({g[0] for g in got}) == len(got)
     assert spark.read.parquet(paths.table).where(F.col("prediction").isNull()).count() == 0
+
+
+def test_feed_stream_fails_on_missing_required_column(spark, scratch_dir):
+    import pyarrow as pa
+
+    # A made-up delivered file whose header lacks Wind_Direction.
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    table = pa.table(
+        {
+            "file_name": ["x.csv", "x.csv"],
+            "record_no": pa.array([0, 1], pa.int32()),
+            "text": ["ID,Severity,Start_Time,End_Time,State", "A-1,2,2020-01-01 00:00:00,,OH"],
+            "received_at": pa.array([0, 1000], pa.timestamp("us")),
+        }
+    )
+    pq.write_table(table, os.path.join(inbox, "report_feed_lines-0.parquet"))
+    paths = J.StreamPaths(os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck"))
+    try:
+        J.stream_ingest_feed_to(J.read_stream(spark, inbox, "report_feed_lines"), paths)
+    except Exception as err:
+        assert "lacks required columns" in str(err)
+    else:
+        raise AssertionError("the stream accepted a file without a required column")
