@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sevlab.session import join_lookup
+from sevlab.session import cut_lineage, join_lookup
 
 _H1, _H2, _B = "__h1", "__h2", "__bucket"
 _OFF, _CNT = "__offset", "__count"
@@ -57,8 +57,9 @@ def _rank_in_bucket(df: DataFrame, by: Sequence[str], user_cols: Sequence[str])
 def _keyed_with_offsets(df: DataFrame, seed: int, salt: str, by: Sequence[str], n_groups: int) -> DataFrame:
     bits = _bucket_bits(df.count())
     keyed = with_order_key(df, seed, salt, bits)
-    offsets = _bucket_offsets(keyed, by)
-    # The offsets table has at most one row per group and bucket.
+    # The offsets table has at most one row per group and bucket.  It is
+    # written once, so the branches that read it do not each rescan the input.
+    offsets = cut_lineage(_bucket_offsets(keyed, by), "bucket-offsets")
     return join_lookup(keyed, offsets, on=[*by, _B], how="inner", lookup_rows=n_groups * (1 << bits))
 
 
