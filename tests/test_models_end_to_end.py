@@ -54,3 +54,14 @@ def test_importance_of_logistic_model_fails(spark, small):
     model, _ = MP.run_logistic_regression(prep, {"max_iter": [50]})
     with pytest.raises(ValueError):
         model.feature_importance()
+
+
+def test_grid_search_marks_one_consistent_winner(spark, small):
+    rows = MP.grid_search(spark, small).collect()
+    assert len(rows) == 150 and [r.candidate_no for r in rows] == list(range(150))
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1
+    top = max(r.mean_score for r in rows)
+    assert best[0].mean_score == top
+    assert best[0].candidate_no == min(r.candidate_no for r in rows if r.mean_score == top)
+    assert all(0.0 <= r.mean_score <= 1.0 for r in rows)
