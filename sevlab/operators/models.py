@@ -125,6 +125,20 @@ def test_metrics(model: SeverityModel, test: DataFrame | None) -> dict | None:
     return {k: rows[0][k] for k in (*METRIC_NAMES, "balanced_accuracy")}
 
 
+def fold_balanced_accuracy(model: SeverityModel, held: DataFrame) -> float:
+    """Balanced accuracy on held-out rows, from one (label, prediction) count
+    aggregate whose few rows are brought to the driver."""
+    pred = model.predict(held.select(presets.TARGET, *model.feature_cols), out="__pred")
+    counts = pred.groupBy(presets.TARGET, "__pred").count().collect()
+    support: dict = {}
+    correct: dict = {}
+    for label, predicted, n in counts:
+        support[label] = support.get(label, 0) + n
+        if label == predicted:
+            correct[label] = correct.get(label, 0) + n
+    return sum(correct.get(c, 0) / n for c, n in support.items()) / len(support) if support else 0.0
+
+
 # Logistic regression
 
 
@@ -357,7 +371,7 @@ def grid_search_forest(
             "random_forest", folded.where(F.col("fold") != fold), feature_cols, label_levels,
             n_trees, depth, split, leaf, boot, subset, seed,
         )
-        return (depth, split, leaf, boot), test_metrics(model, folded.where(F.col("fold") == fold))["balanced_accuracy"]
+        return (depth, split, leaf, boot), fold_balanced_accuracy(model, folded.where(F.col("fold") == fold))
 
     with ThreadPoolExecutor(GRID_PARALLELISM) as pool:
         results = list(pool.map(one_fit, [(u, f) for u in unique for f in range(k)]))
