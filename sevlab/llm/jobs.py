@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevlab.llm import chat, decontaminate, licenses, line_dedup, pieces, quality, secret_scan, simhash, url_filter
+from sevlab.llm import chat, decontaminate, licenses, line_dedup, passages, pieces, quality, secret_scan, simhash, url_filter
 from sevlab.sources.tables import read_table
 
 HOST_RULES = [
@@ -28,6 +28,12 @@ def _digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document occur earlier in the corpus, and a digest of the rest."""
+    kept = passages.remove_repeated_passages(_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     marked = simhash.add_fingerprints(_documents(spark, folder)).select("doc_id", "simhash")

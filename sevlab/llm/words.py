@@ -205,3 +205,13 @@ def list_array(lengths: np.ndarray, values: pa.Array) -> pa.Array:
 
 def join_chunks(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def join_words(words: Words, offsets: np.ndarray) -> pa.Array:
+    """Each text's words with one space between them.  ``words`` may lack some of the text's words."""
+    more = np.zeros(len(words.starts), bool)
+    more[:-1] = True
+    more[words.first[1:][words.counts() > 0] - 1] = False
+    joined = words.data.copy()
+    joined[words.ends[more]] = 0x20  # white space, since a word follows
+    return pick_bytes(joined, offsets, covered(len(joined), words.starts, words.ends - words.starts + more))
