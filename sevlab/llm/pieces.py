@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 
 from sevlab.llm import words as W
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 WORD_MARK = "▁"
+LIKELY_BITS = 20
 SPACE, NEWLINE = 0x20, 0x0A
 
 
 class Vocabulary(NamedTuple):
     """``hashes`` (sorted) of all pieces' bytes, with each one's number and log weight in the
-    same order; ``byte_ids``: numbers of the 256 byte pieces; ``data`` and ``offsets``: the
-    bytes of each piece by its number."""
+    same order; ``likely``: whether any hash starts with these LIKELY_BITS bits; ``byte_ids``: numbers of the 256 byte
+    pieces; ``data`` and ``offsets``: the bytes of each piece by its number."""
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -41,6 +42,7 @@ class Vocabulary(NamedTuple):
     byte_ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    likely: np.ndarray
 
 
 @lru_cache(maxsize=2)
@@ -68,7 +70,9 @@ def _vocabulary(model: bytes) -> Vocabulary:
     hashes = W.hash_bytes(data, offsets[usable], offsets[usable + 1])
     order = np.argsort(hashes)
     usable = usable[order]
-    return Vocabulary(hashes[order], usable.astype(np.int32), scores[usable], np.unique(lengths[usable]), byte_ids, data, offsets)
+    likely = np.zeros(1 << LIKELY_BITS, bool)
+    likely[hashes >> np.uint64(64 - LIKELY_BITS)] = True
+    return Vocabulary(hashes[order], usable.astype(np.int32), scores[usable], np.unique(lengths[usable]), byte_ids, data, offsets, likely)
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,22 +109,25 @@ def _lattice(vocabulary: Vocabulary, data: np.ndarray, first: np.ndarray) -> Lat
     for length in vocabulary.lengths.tolist():
         candidates = candidates[room[candidates] >= length]
         found = W.hash_between(letters, candidates, candidates + length)
-        at = np.minimum(np.searchsorted(vocabulary.hashes, found), len(vocabulary.hashes) - 1)
-        good = vocabulary.hashes[at] == found
-        start, at = candidates[good], at[good]
+        maybe = np.flatnonzero(vocabulary.likely[found >> np.uint64(64 - LIKELY_BITS)])
+        at = np.minimum(np.searchsorted(vocabulary.hashes, found[maybe]), len(vocabulary.hashes) - 1)
+        good = vocabulary.hashes[at] == found[maybe]
+        start, at = candidates[maybe[good]], at[good]
         single[start[width[start] == length]] = True
         parts.append((start, start + length, vocabulary.ids[at], vocabulary.weights[at]))
     lead_of = np.maximum.accumulate(np.where(lead, np.arange(size), 0))
     rest = np.flatnonzero(~single[lead_of])
     parts.append((rest, rest + 1, vocabulary.byte_ids[data[rest]], np.full(len(rest), -12.0)))
     start, end, ids, weights = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.lexsort([start, end])
+    order = np.argsort(end * (size + 1) + start, kind="stable")  # a merge of runs that are in order
     start, end, ids, weights = start[order], end[order], ids[order], weights[order]
     of = word[start]
     before, place = start + of, end + of
     # Forward filtering: all words at once, one byte of depth at a time.
     total = np.zeros(size + len(first))
     depth = end - first[of]
+    if depth.max(initial=0) < 1 << 16:
+        depth = depth.astype(np.uint16)  # small numbers are sorted in linear time
     by_depth = np.argsort(depth, kind="stable")
     limits = np.searchsorted(depth[by_depth], np.arange(1, depth.max(initial=0) + 2))
     share = np.zeros(len(start))
