@@ -80,19 +80,30 @@ def group_fill_statistics(
     """Per-group fill values: the mean of each reading and the most frequent
     value of each category (ties to the smallest, nulls ignored).
 
-    One hash aggregate computes all of them; Spark plans it in a partial
-    (map-side) and a final stage, so a group holding a large share of the rows
-    never reaches a single task whole.  Rows with a null key form no group.
+    Readings are summed as decimals, so the means do not depend on the order of
+    the rows.  For the categories, each value is counted before the most frequent
+    one is taken.  Both are hash aggregates with a map-side stage, so a group
+    holding a large share of the rows never reaches a single task whole.  Rows
+    with a null key form no group.
     """
     means = [c for c in mean_cols if c in df.columns]
     modes = [c for c in mode_cols if c in df.columns]
     keyed = df.where(F.col(keys[0]).isNotNull()) if keys else df
     for k in keys[1:]:
         keyed = keyed.where(F.col(k).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.avg(c).alias(c) for c in means]
-    aggs += [F.mode(c, True).alias(c) for c in modes]
-    return keyed.groupBy(*keys).agg(*aggs)
+    exact = {c: F.col(c).try_cast("decimal(28,10)") for c in means}
+    aggs = [(F.sum(x).cast("double") / F.count(x)).alias(c) for c, x in exact.items()]
+    stats = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    if not modes:
+        return stats
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in modes])
+    counts = keyed.select(*keys, F.inline(values)).where("value is not null").groupBy(*keys, "name", "value").count()
+    picked = counts.groupBy(*keys).agg(
+        *[F.min(F.when(F.col("name") == c, F.struct((-F.col("count")).alias("rank"), "value"))).alias(c) for c in modes]
+    )
+    named = picked.select(*[F.col(k).alias(f"__{k}") for k in keys], *[F.col(c)["value"].alias(c) for c in modes])
+    same = [F.col(k) == F.col(f"__{k}") for k in keys]
+    return stats.join(named, same, "left").drop(*[f"__{k}" for k in keys])
 
 
 def apply_group_fill(

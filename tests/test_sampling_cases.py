@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sevlab.operators import sampling as S
+from sevlab.operators.cleaning import clean_reports
 
 
 def _rows(spark, counts):
@@ -79,3 +80,9 @@ def test_identical_rows_get_distinct_positions(spark):
     df = spark.createDataFrame([(1, "x")] * 4 + [(2, "y")], "Severity int, text string")
     got = sorted(r.position for r in S.seeded_positions(df, 1, "s").collect())
     assert got == [1, 2, 3, 4, 5]
+
+
+def test_cleaned_reports_and_split_do_not_depend_on_partitions(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/accident_reports.parquet")
+    splits = [S.stratified_split(clean_reports(df), "Severity", 0.2, 124) for df in (raw, raw.repartition(7))]
+    assert splits[0].exceptAll(splits[1]).isEmpty() and splits[1].exceptAll(splits[0]).isEmpty()
