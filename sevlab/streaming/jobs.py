@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from sevlab.operators import metrics as M
 from sevlab.operators.models import SeverityModel
-from sevlab.sources.feed_csv import fields_by_name, parse_data_records, parse_headers
-
-# Fields parsed per record in streams, where the widest header cannot be
-# measured up front; a header naming more columns fails the job.
-STREAM_WIDTH = 96
-# Longest time a file's records may arrive after its header.
-FILE_ARRIVAL_WINDOW = "1 day"
+from sevlab.sources.feed_csv import parse_records, survey_files
 
 
 @dataclass
@@ -27,15 +21,15 @@ class StreamPaths:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` of ``folder`` as they appear.
+    """Stream the tables ``<name>*.parquet`` of ``folder`` as they appear: single
+    files, or folders of part files that may gain more.
 
-    The schema is taken from the matching files already present."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    The schema is taken from the data already present."""
+    pattern = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def _run(query_writer, paths: StreamPaths) -> None:
@@ -44,39 +38,38 @@ def _run(query_writer, paths: StreamPaths) -> None:
     q.awaitTermination()
 
 
-def ingest_feed_stream(lines: DataFrame, width: int = STREAM_WIDTH) -> DataFrame:
-    """Typed report rows from a stream of CSV records.
-
-    A stream-stream inner join pairs each data record with its file's header
-    (record 0).  Watermarks on ``received_at`` and the arrival window bound
-    the join state: a file's records must arrive within the window after its
-    header, in either order."""
-    headers = (
-        parse_headers(lines, width)
-        .withColumnRenamed("file_name", "__h_file")
-        .withColumn("__h_received", F.col("received_at").cast("timestamp"))
-        .drop("received_at")
-        .withWatermark("__h_received", FILE_ARRIVAL_WINDOW)
-    )
-    records = (
-        parse_data_records(lines, width)
-        .withColumn("__r_received", F.col("received_at").cast("timestamp"))
-        .withWatermark("__r_received", FILE_ARRIVAL_WINDOW)
-    )
-    joined = records.join(
-        headers,
-        F.expr(
-            f"file_name = __h_file AND __r_received >= __h_received - interval {FILE_ARRIVAL_WINDOW} "
-            f"AND __r_received <= __h_received + interval {FILE_ARRIVAL_WINDOW}"
-        ),
-        "inner",
-    )
-    return fields_by_name(joined)
+def _stored(spark: SparkSession, folder: str, last: int) -> DataFrame | None:
+    """What the batches up to number ``last`` have stored in ``folder``."""
+    return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*").where(F.col("batch") <= last).drop("batch") if last >= 0 else None
 
 
 def stream_ingest_feed_to(lines: DataFrame, paths: StreamPaths) -> None:
-    """Append typed rows of arriving records to the Parquet table at ``paths.table``."""
-    _run(ingest_feed_stream(lines).writeStream.format("parquet").option("path", paths.table), paths)
+    """Append typed rows of arriving records to the table at ``paths.table``.
+
+    A file's records and header may arrive in any order and any time apart.  Headers
+    seen so far are kept in a table beside the typed rows, and so are the records
+    still waiting for theirs.  Each batch writes folders named by its number, and
+    writes them anew if it is repeated, so no row is lost or written twice.  Records
+    stay spread over tasks, however large their file is."""
+    headers_at, waiting_at = f"{paths.table}-headers", f"{paths.table}-waiting"
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        put = lambda df, folder: df.write.mode("overwrite").parquet(f"{folder}/batch={number}")
+        put(survey_files(batch, complete=False), headers_at)
+        headers = _stored(spark, headers_at, number).dropDuplicates(["file_name"])
+        records = batch.where(F.col("record_no") > 0)
+        if number:
+            records = records.unionByName(spark.read.parquet(f"{waiting_at}/batch={number - 1}"))
+        put(records.join(headers.select("file_name"), "file_name", "left_anti").select(batch.columns), waiting_at)
+        put(parse_records(records, headers=headers), paths.table)
+
+    _run(lines.writeStream.foreachBatch(ingest), paths)
+
+
+def ingested_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The typed rows that ``stream_ingest_feed_to`` has written."""
+    return spark.read.parquet(paths.table).drop("batch")
 
 
 def stream_score_to(model: SeverityModel, fill_stats: DataFrame, reports: DataFrame, paths: StreamPaths) -> None:

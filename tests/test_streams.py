@@ -2,6 +2,7 @@
 with nothing lost or written twice."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -28,11 +29,11 @@ def test_feed_stream_restart(spark, small, scratch_dir):
     table = pq.read_table(src).sort_by([("file_name", "ascending"), ("record_no", "ascending")])
     pq.write_table(table.slice(0, n // 2), os.path.join(inbox, "report_feed_lines-0.parquet"))
     J.stream_ingest_feed_to(J.read_stream(spark, inbox, "report_feed_lines"), paths)
-    first = spark.read.parquet(paths.table).count()
+    first = J.ingested_feed(spark, paths).count()
     pq.write_table(table.slice(n // 2), os.path.join(inbox, "report_feed_lines-1.parquet"))
     J.stream_ingest_feed_to(J.read_stream(spark, inbox, "report_feed_lines"), paths)
     J.stream_ingest_feed_to(J.read_stream(spark, inbox, "report_feed_lines"), paths)
-    got = sorted(map(tuple, spark.read.parquet(paths.table).collect()), key=str)
+    got = sorted(map(tuple, J.ingested_feed(spark, paths).collect()), key=str)
     want = sorted(map(tuple, parse_records(spark.read.parquet(src)).collect()), key=str)
     assert 0 < first < len(want)
     assert got == want
@@ -103,3 +104,27 @@ def test_feed_stream_fails_on_missing_required_column(spark, scratch_dir):
         assert "lacks required columns" in str(err)
     else:
         raise AssertionError("the stream accepted a file without a required column")
+
+
+def test_feed_stream_takes_files_newest_first_and_headers_last(spark, scratch_dir):
+    # Made-up delivered files: the newest comes first, and one header comes after its records.
+    day = lambda n: datetime(2020, 1, n)
+    header = "ID,Severity,Start_Time,End_Time,State,Wind_Direction" + ",extra" * 120
+    row = lambda ident: f"A-{ident},2,2020-01-01 00:00:00,,OH,N"
+    deliveries = [
+        [("new.csv", 0, header, day(20)), ("new.csv", 1, row(1), day(20)), ("late.csv", 1, row(2), day(19))],
+        [("old.csv", 1, row(3), day(5)), ("old.csv", 0, header, day(5)), ("late.csv", 2, row(4), day(19))],
+        [("late.csv", 0, "State,ID,Severity,Start_Time,End_Time,Wind_Direction", day(2))],
+    ]
+    schema = "file_name string, record_no int, text string, received_at timestamp"
+    deliveries[0][2] = ("late.csv", 1, "OH,A-2,2,2020-01-01 00:00:00,,N", day(19))
+    deliveries[1][2] = ("late.csv", 2, "OH,A-4,2,2020-01-01 00:00:00,,N", day(19))
+    inbox = os.path.join(scratch_dir, "inbox")
+    paths = J.StreamPaths(os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck"))
+    for n, rows in enumerate(deliveries):  # each a folder of part files
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{inbox}/report_feed_lines-{n}.parquet")
+        J.stream_ingest_feed_to(J.read_stream(spark, inbox, "report_feed_lines"), paths)
+    got = sorted(map(tuple, J.ingested_feed(spark, paths).collect()), key=str)
+    everything = spark.createDataFrame([r for rows in deliveries for r in rows], schema)
+    assert got == sorted(map(tuple, parse_records(everything).collect()), key=str)
+    assert len(got) == 4
