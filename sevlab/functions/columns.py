@@ -18,13 +18,14 @@ def normalize_values(col: Column | str, mapping: Mapping[str, str]) -> Column:
 
 def parse_timestamp(col: Column | str) -> Column:
     """Parse ISO 8601 text (space or ``T`` separator, up to nine fraction digits,
-    kept to microseconds) into a zone-free timestamp.
+    kept to microseconds, or the compact form 20200308T013000) into a zone-free timestamp.
 
     Nulls stay null.  Text that is not a timestamp fails the job: under ANSI
     mode the cast raises, and without it a ``raise_error`` guard does.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.to_timestamp_ntz(c)
+    compact = F.regexp_replace(c, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\.\d+)?$", "$1-$2-$3T$4:$5:$6$7")
+    parsed = F.to_timestamp_ntz(F.when(c.rlike(r"^\d{8}T"), compact).otherwise(c))
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit("unparsable timestamp: "), c)).cast("timestamp_ntz"))
     )

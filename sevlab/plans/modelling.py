@@ -9,11 +9,11 @@ prepared table and a lost executor never forces a re-clean.
 
 from __future__ import annotations
 
-import hashlib
-import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sevlab import __version__, presets
@@ -23,7 +23,7 @@ from sevlab.operators.encoding import engineer_features, feature_columns, fit_la
 from sevlab.operators.sampling import sample_rows
 from sevlab.plans.features import engineer_train_test_split
 from sevlab.plans.splits import sample_and_split_cleaned
-from sevlab.session import cut_lineage, lasting_path
+from sevlab.session import cut_lineage, lasting_path, location_tag
 from sevlab.sources.tables import read_table
 
 # Session setting naming the folder where saved models live.
@@ -49,20 +49,28 @@ class Prepared:
         return self.features.where(F.col("split") == "test")
 
 
-def prepare_reports(raw: DataFrame, sample_size: int | None = presets.SAMPLE_SIZE) -> Prepared:
-    """Clean, sample and split 80/20 (stratified), and engineer both sides
-    with a vocabulary fitted on train."""
+def prepare_reports(
+    raw: DataFrame,
+    sample_size: int | None = presets.SAMPLE_SIZE,
+    test_size: float = presets.TEST_SIZE,
+    seed: int = presets.SEED_SAMPLE,
+    stratify: bool = True,
+) -> Prepared:
+    """Clean, sample (all reports if ``sample_size`` is None) and split, by default
+    80/20 with even class shares, and engineer both sides with a vocabulary fitted
+    on train."""
     cleaned, stats = clean_with_statistics(raw)
     cleaned = cut_lineage(cleaned, "cleaned")
-    split = cut_lineage(sample_and_split_cleaned(cleaned, sample_size), "split")
+    split = cut_lineage(sample_and_split_cleaned(cleaned, sample_size, test_size, seed, stratify), "split")
     feats, levels = engineer_train_test_split(split)
     feats = cut_lineage(feats, "features")
     train = feats.where(F.col("split") == "train")
     return Prepared(feats, feature_columns(feats), fit_label_levels(train), levels, stats)
 
 
-def prepare(spark: SparkSession, folder: str) -> Prepared:
-    return prepare_reports(read_table(spark, folder, "accident_reports"))
+def prepare(spark: SparkSession, folder: str, **choices) -> Prepared:
+    """``choices``: how to sample and split, as in ``prepare_reports``."""
+    return prepare_reports(read_table(spark, folder, "accident_reports"), **choices)
 
 
 def tuning_grid(spark: SparkSession, folder: str, model_name: str) -> dict[str, list]:
@@ -218,32 +226,56 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def model_home(spark: SparkSession, folder: str) -> str:
     """Where the best model for the reports in ``folder`` is kept: under the
     session setting ``sevlab.model.dir``, else in the shared checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return lasting_path(spark, MODEL_DIR_CONF, "models", tag, f"best_severity_model-v{__version__}")
+    return lasting_path(spark, MODEL_DIR_CONF, "models", location_tag(folder), f"best_severity_model-v{__version__}")
 
 
 def save_bundle(path: str, model: Mo.SeverityModel, prep: Prepared) -> None:
-    """Save the classifier with its preprocessing: vocabulary, scaler ranges and fill values."""
+    """Save the classifier with its preprocessing (vocabulary, scaler ranges, fill values)
+    and the engineered test rows.
+
+    Each save is a version of its own.  It counts once its name is in the table of
+    versions, which is written last, so readers never see half a model."""
+    version = uuid.uuid4().hex
     model.levels = prep.levels
-    model.save(f"{path}/classifier")
-    prep.fill_stats.write.mode("overwrite").parquet(f"{path}/fill_statistics")
+    model.save(f"{path}/{version}/classifier")
+    prep.fill_stats.write.parquet(f"{path}/{version}/fill_statistics")
+    if prep.test is not None:
+        prep.test.write.parquet(f"{path}/{version}/test_rows")
+    spark = prep.fill_stats.sparkSession
+    named = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("saved_at"))
+    named.write.mode("append").parquet(f"{path}/versions")
 
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[Mo.SeverityModel, DataFrame]:
-    return Mo.SeverityModel.load(spark, f"{path}/classifier"), spark.read.parquet(f"{path}/fill_statistics")
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last model saved at ``path``; None if there never was one."""
+    try:
+        versions = spark.read.parquet(f"{path}/versions")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return f"{path}/{versions.orderBy(F.desc('saved_at')).first().version}"
 
 
-def best_model_run(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Train all four models on one prepared split, rank them by weighted test
-    precision (a missing score counts as 0, ties to the earlier kind) and save
-    the winner with its preprocessing at ``path``, replacing any earlier one."""
-    prep = prepare(spark, folder)
+def load_bundle(spark: SparkSession, path: str) -> tuple[Mo.SeverityModel, DataFrame]:
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return Mo.SeverityModel.load(spark, f"{version}/classifier"), spark.read.parquet(f"{version}/fill_statistics")
+
+
+def best_model_run(spark: SparkSession, folder: str, path: str, metric: str = "precision", **choices) -> DataFrame:
+    """Train all four models on one prepared split, rank them by a test metric (a
+    missing score counts as 0, ties to the earlier kind) and save the winner with
+    its preprocessing at ``path``, where it takes the place of any earlier one.
+    ``choices``: how to sample and split, as in ``prepare_reports``."""
+    prep = prepare(spark, folder, **choices)
     lr, lr_m = run_logistic_regression(prep, tuning_grid(spark, folder, "logistic_regression"))
     dt, dt_m, *_ = run_decision_tree(prep, tuning_grid(spark, folder, "decision_tree"))
     rf, rf_m, *_ = run_random_forest(prep, tuning_grid(spark, folder, "random_forest"))
     bg, bg_m = run_bagged_trees(prep, tuning_grid(spark, folder, "bagged_trees"))
     results = list(zip(presets.MODEL_ORDER, (lr, dt, rf, bg), (lr_m, dt_m, rf_m, bg_m)))
-    score = [(m or {}).get("precision") or 0.0 for _, _, m in results]
+    score = [(m or {}).get(metric) or 0.0 for _, _, m in results]
     best = Mo.best_candidate(score)
     save_bundle(path, results[best][1], prep)
     rows = [
@@ -260,12 +292,12 @@ def best_severity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved_or_trained(spark: SparkSession, folder: str) -> tuple[Mo.SeverityModel, DataFrame]:
+    """The saved model and its fill values.  One is trained only where none was ever
+    saved; a saved one that can't be read raises and stays as it is."""
     path = model_home(spark, folder)
-    try:
-        return load_bundle(spark, path)
-    except Exception:
+    if latest_version(spark, path) is None:
         best_severity_model(spark, folder)
-        return load_bundle(spark, path)
+    return load_bundle(spark, path)
 
 
 def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame) -> DataFrame:
@@ -294,10 +326,10 @@ def score_new_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the saved best model and recompute its metrics on the test rows."""
+    """Reload the saved best model and recompute its metrics on the test rows saved with it."""
     model, _ = _saved_or_trained(spark, folder)
-    prep = prepare(spark, folder)
-    metrics = Mo.test_metrics(model, prep.test)
+    test = spark.read.parquet(f"{latest_version(spark, model_home(spark, folder))}/test_rows")
+    metrics = Mo.test_metrics(model, test)
     return _metrics_frame(spark, metrics, {"model_name": model.kind}, "model_name string")
 
 

@@ -144,3 +144,33 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     }
     schema = ", ".join(f"{k} bigint" for k in values)
     return spark.createDataFrame([tuple(values.values())], schema)
+
+
+def report_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from start to end of every report, negative where the end comes first."""
+    timed = C.parse_report_times(reports(spark, folder).select("ID", "Start_Time", "End_Time"))
+    return timed.select("ID", duration_minutes("Start_Time", "End_Time").alias("Time_Duration_min"))
+
+
+def accident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's streets by number of cleaned reports, with their mean severity.
+
+    Only counts per street reach the ranking, so a state's reports never meet in one task."""
+    cleaned = clean_reports(spark, folder)
+    places = cleaned.groupBy("State", F.trim("City").alias("City"), F.trim("Street").alias("Street")).agg(
+        F.count("*").alias("reports"), F.avg("Severity").alias("mean_severity")
+    )
+    order = Window.partitionBy("State").orderBy(F.desc("reports"), F.desc("mean_severity"), "City", "Street")
+    return places.withColumn("rank_in_state", F.row_number().over(order))
+
+
+def severity_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How severe reports are for each value of place, weather, light, time and road features,
+    against all cleaned reports."""
+    cleaned = clean_reports(spark, folder)
+    levels = [(c, F.col(c).cast("string")) for c in presets.SEVERITY_FACTORS] + [(c, flag_to_int(c).cast("string")) for c in presets.ROAD_FLAGS]
+    rows = cleaned.select("Severity", F.inline(F.array(*[F.struct(F.lit(c).alias("factor"), v.alias("level")) for c, v in levels])))
+    sums = cut_lineage(rows.groupBy("factor", "level").agg(F.count("*").alias("reports"), F.sum("Severity").alias("total")), "factor-sums")
+    whole = sums.where(F.col("factor") == "State").agg(F.sum("total") / F.sum("reports")).first()[0]
+    mean = F.col("total") / F.col("reports")
+    return sums.select("factor", "level", "reports", mean.alias("mean_severity"), (mean / F.lit(whole)).alias("relative_severity"))

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the report jobs, over a view named
 ``accident_reports``.  Tests run these next to the Spark jobs and compare."""
 
+from sevlab import presets
+
 # Wind direction recode, the same map as presets.WIND_DIRECTION_MAP.
 WIND_RECODE = """CASE Wind_Direction
     WHEN 'Calm' THEN 'CALM' WHEN 'South' THEN 'S' WHEN 'West' THEN 'W' WHEN 'North' THEN 'N'
@@ -140,3 +142,32 @@ SELECT (SELECT count(*) FROM accident_reports) AS raw_rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM complete)) AS cleaned_rows,
        (SELECT count(*) FROM stats WHERE Temperature_F IS NULL) AS empty_temperature_groups,
        (SELECT count(*) FROM tied) AS tied_wind_groups"""
+
+# Minutes between the start and the end of each report.
+REPORT_DURATIONS_SQL = """
+SELECT ID, date_diff('microsecond', CAST(replace(Start_Time, 'T', ' ') AS TIMESTAMP), CAST(replace(End_Time, 'T', ' ') AS TIMESTAMP)) / 60000000.0 AS Time_Duration_min
+FROM accident_reports
+"""
+
+# Streets of each state by cleaned reports.
+ACCIDENT_HOTSPOTS_SQL = f"""
+WITH places AS (
+  SELECT State, trim(City, ' ') AS City, trim(Street, ' ') AS Street, count(*) AS reports, avg(Severity) AS mean_severity
+  FROM ({CLEAN_REPORTS_SQL}) GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY State ORDER BY reports DESC, mean_severity DESC, City, Street)::INT AS rank_in_state
+FROM places
+"""
+
+# Severity for each value of some factors, against all cleaned reports.
+SEVERITY_FACTORS_SQL = f"""
+WITH cleaned AS ({CLEAN_REPORTS_SQL}),
+levels AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS factor, CAST({c} AS VARCHAR) AS level, Severity FROM cleaned" for c in presets.SEVERITY_FACTORS)}
+  UNION ALL
+  {" UNION ALL ".join(f"SELECT '{c}', CAST(CAST({c} AS INT) AS VARCHAR), Severity FROM cleaned" for c in presets.ROAD_FLAGS)}
+)
+SELECT factor, level, count(*) AS reports, avg(Severity) AS mean_severity,
+  avg(Severity) / (SELECT avg(Severity) FROM cleaned) AS relative_severity
+FROM levels GROUP BY factor, level
+"""

@@ -4,14 +4,11 @@ folder under a name derived from the input folder, so the next run resumes."""
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sevlab import __version__
 from sevlab.plans.modelling import _saved_or_trained
-from sevlab.session import lasting_path
+from sevlab.session import lasting_path, location_tag
 from sevlab.streaming import jobs as J
 
 # Session setting naming the folder where streaming tables and progress live.
@@ -21,8 +18,7 @@ STREAM_DIR_CONF = "sevlab.stream.dir"
 def stream_paths(spark: SparkSession, folder: str, name: str) -> J.StreamPaths:
     """Table and progress folders of a streaming job over ``folder``; they
     outlive the application, so a restarted job resumes."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    home = lasting_path(spark, STREAM_DIR_CONF, "streams", tag, f"{name}-v{__version__}")
+    home = lasting_path(spark, STREAM_DIR_CONF, "streams", location_tag(folder), f"{name}-v{__version__}")
     return J.StreamPaths(table=f"{home}/table", checkpoint=f"{home}/checkpoint")
 
 
@@ -30,7 +26,7 @@ def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed report rows of the delivered records, ingested as a stream."""
     paths = stream_paths(spark, folder, "stream_ingest_feed")
     J.stream_ingest_feed_to(J.read_stream(spark, folder, "report_feed_lines"), paths)
-    return spark.read.parquet(paths.table)
+    return J.ingested_feed(spark, paths)
 
 
 def stream_score_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,3 +192,8 @@ REPORT_COLUMNS = (
 
 # Columns every delivered report file must have.
 REQUIRED_IN_FEED = ("ID", "Severity", "Start_Time", "End_Time", "State", "Wind_Direction")
+
+# Conditions whose effect on severity is reported, besides the road flags.
+SEVERITY_FACTORS = (
+    "State", "Side", "Weather_Condition", "Wind_Direction", "Civil_Twilight", "Start_Year", "Start_Month", "Start_Weekday", "Start_Hour",
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,12 @@ def lasting_path(spark: SparkSession, setting: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def location_tag(folder: str) -> str:
+    """A short name for ``folder``: the same from any working directory, for paths and URIs alike."""
+    place = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register ``spark.checkpoint.dir`` with the SparkContext if it is only in the conf."""
     sc = spark.sparkContext

@@ -32,6 +32,9 @@ REPORT_JOBS = [
     "road_flags_to_int",
     "severity_duration_summary",
     "cleaning_funnel",
+    "report_durations",
+    "accident_hotspots",
+    "severity_factors",
 ]
 EVALUATION_JOBS = [
     "confusion_counts",
