@@ -92,7 +92,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     Every edge is a true link.  Where many fingerprints share a join key, not all
     pairs are listed: each is linked through the values one bit away from it, which
     any two fingerprints within two bits have in common.  Such a value has at most
-    41 neighbours, so groups stay small and no link is lost."""
+    64 neighbours, so groups stay small and no link is lost."""
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
     exact = -(-SEGMENTS // 2) - 1  # longest chain with a budget below one bit
@@ -100,27 +100,31 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         "start", _turn(F.col("simhash"), F.col("start") * BITS).alias("turned")
     )
     ring = cut_lineage(ring.withColumn("chain", F.call_function("shiftrightunsigned", F.col("turned"), F.lit(64 - BITS * exact))), "chains")
-    shared = cut_lineage(ring.groupBy("start", "chain").count().filter("count > 1"), "shared-chains")
+    varying = F.bit_or("turned").bitwiseXOR(F.bit_and("turned")).alias("varying")
+    shared = cut_lineage(ring.groupBy("start", "chain").agg(F.count("*").alias("count"), varying).filter("count > 1"), "shared-chains")
     keyed = cut_lineage(ring.join(shared, ["start", "chain"]), "keyed")
     unturn = lambda c: _turn(F.col(c), F.col("start") * BITS, back=True)
 
-    few = keyed.filter(F.col("count") <= CROWDED).drop("count")
+    few = keyed.filter(F.col("count") <= CROWDED).drop("count", "varying")
     pairs = few.join(few.withColumnRenamed("turned", "other"), ["start", "chain"]).filter("turned < other")
     differs = F.col("turned").bitwiseXOR(F.col("other"))
     for length in range(exact + 1, SEGMENTS + 1):
         pairs = pairs.filter(F.bit_count(differs.bitwiseAND(F.lit(_top_mask(length)))) <= length * max_bits // SEGMENTS)
     pairs = pairs.select(unturn("turned").alias("a"), unturn("other").alias("b"))
 
-    flips = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(F.sequence(F.lit(0), F.lit(63 - BITS * exact)), lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i)))
-    centres = keyed.filter(F.col("count") > CROWDED).select("start", "turned", F.explode(flips).alias("flip"))
-    balls = centres.groupBy("start", F.col("turned").bitwiseXOR(F.col("flip")).alias("centre")).agg(F.collect_set("turned").alias("members"))
+    # Two fingerprints can only differ in bits that are not the same in all that share their key.
+    crowded = keyed.filter(F.col("count") > CROWDED).select(unturn("turned").alias("simhash"), unturn("varying").alias("varying"))
+    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i))
+    flips = F.concat(F.array(F.lit(0).cast("bigint")), F.filter(bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0))
+    centres = crowded.groupBy("simhash").agg(F.bit_or("varying").alias("varying")).select("simhash", F.explode(flips).alias("flip"))
+    balls = centres.groupBy(F.col("simhash").bitwiseXOR(F.col("flip")).alias("centre")).agg(F.collect_set("simhash").alias("members"))
     if max_bits == 1:  # of two values one bit apart, each is the other's centre
         balls = balls.filter(F.array_contains("members", F.col("centre")))
         hub = F.col("centre")
     else:
         hub = F.array_min("members")
-    stars = balls.filter(F.size("members") > 1).select("start", hub.alias("hub"), F.explode("members").alias("turned")).filter("hub <> turned")
-    return pairs.union(stars.select(unturn("hub"), unturn("turned"))).distinct()
+    stars = balls.filter(F.size("members") > 1).select(hub.alias("a"), F.explode("members").alias("b")).filter("a <> b")
+    return pairs.union(stars).distinct()
 
 
 def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
