@@ -30,20 +30,16 @@ def class_stats(
 
     Classes are the values seen in either the label or the prediction column.
     """
-    truth = confusion.groupBy(*groups, F.col(label).alias("__class")).agg(
-        F.sum("rows").alias("support"),
-        F.sum(F.when(F.col(label) == F.col(prediction), F.col("rows")).otherwise(0)).alias("correct"),
-    )
-    predicted = confusion.groupBy(*groups, F.col(prediction).alias("__class")).agg(
-        F.sum("rows").alias("predicted")
-    )
-    joined = truth.join(predicted, on=[*groups, "__class"], how="full_outer")
-    return joined.select(
-        *groups,
-        F.col("__class").alias(label),
-        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-        F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-        F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
+    sides = confusion.withColumn("__true", F.explode(F.array(F.lit(True), F.lit(False))))
+    count = lambda kept: F.sum(F.when(kept, F.col("rows")).otherwise(0)).cast("bigint")
+    return (
+        sides.groupBy(*groups, F.when(F.col("__true"), F.col(label)).otherwise(F.col(prediction)).alias("__class"))
+        .agg(
+            count(F.col("__true")).alias("support"),
+            count(~F.col("__true")).alias("predicted"),
+            count(F.col("__true") & (F.col(label) == F.col(prediction))).alias("correct"),
+        )
+        .withColumnRenamed("__class", label)
     )
 
 
@@ -106,14 +102,11 @@ def leaderboard(
     A candidate missing from a run scores 0 (``present`` false); ties go to
     the candidate listed first; other model names are ignored.
     """
-    runs = scores.select(run_col).distinct()
-    slots = runs.select(
-        run_col, F.posexplode(F.array(*[F.lit(c) for c in candidates])).alias("__position", model_col)
-    )
-    known = scores.where(F.col(model_col).isin(*candidates)).select(
-        run_col, model_col, F.col(score_col).alias("__score")
+    score_of = [F.max(F.when(F.col(model_col) == c, F.col(score_col))) for c in candidates]
+    runs = scores.groupBy(run_col).agg(F.array(*score_of).alias("__scores"))
+    board = runs.select(run_col, F.posexplode("__scores").alias("__position", "__score")).withColumn(
+        model_col, F.element_at(F.array(*[F.lit(c) for c in candidates]), F.col("__position") + 1)
     )
-    board = slots.join(known, on=[run_col, model_col], how="left")
     order = Window.partitionBy(run_col).orderBy(F.desc("__value"), F.asc("__position"))
     return (
         board.withColumn("__value", F.coalesce("__score", F.lit(0.0)))

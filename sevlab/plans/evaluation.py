@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sevlab.functions.columns import parse_timestamp
 from sevlab.operators import metrics as M
 from sevlab.sources.tables import read_table
 
@@ -81,3 +82,19 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the model with the highest weighted precision (ties to the earlier kind)."""
     board = model_leaderboard(spark, folder)
     return board.where(F.col("rank") == 1).select("run_id", "model_name", "precision")
+
+
+def metrics_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each model errs: its metrics by state, weather, light and year of the scored reports.
+
+    Predictions whose report is unknown, or lacks the value, share the level null."""
+    conditions = read_table(spark, folder, "accident_reports").select(
+        "ID", "State", "Weather_Condition", "Civil_Twilight", F.year(parse_timestamp(F.col("Start_Time"))).cast("string").alias("Start_Year")
+    )
+    factors = [c for c in conditions.columns if c != "ID"]
+    predictions = read_table(spark, folder, "scored_reports").select("score_id", *GROUPS, "ID", "Severity", "prediction").distinct()
+    faced = predictions.join(conditions.distinct(), "ID", "left")
+    levels = F.inline(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in factors]))
+    groups = (*GROUPS, "factor", "level")
+    summary = M.evaluate(faced.select(*GROUPS, "Severity", "prediction", levels), groups)
+    return summary.select(*groups, "rows", "accuracy", "precision", "balanced_accuracy")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the evaluation jobs, over a view named ``scored_reports``."""
+"""Reference SQL (DuckDB dialect) for the evaluation jobs, over views named ``scored_reports`` and ``accident_reports``."""
 
 _STATS_CTE = """scored AS (
   SELECT DISTINCT score_id, run_id, model_name, Severity, prediction FROM scored_reports),
@@ -62,3 +62,25 @@ board AS (
 MODEL_LEADERBOARD_SQL = f"WITH {_BOARD_CTE}\nSELECT * FROM board"
 
 SELECT_BEST_MODEL_SQL = f"WITH {_BOARD_CTE}\nSELECT run_id, model_name, precision FROM board WHERE rank = 1"
+
+METRICS_BY_CONDITION_SQL = """WITH scored AS (
+  SELECT DISTINCT score_id, run_id, model_name, ID, Severity, prediction FROM scored_reports),
+reports AS (
+  SELECT DISTINCT ID, State, Weather_Condition, Civil_Twilight, left(Start_Time, 4) AS Start_Year FROM accident_reports),
+faced AS (SELECT * FROM scored LEFT JOIN reports USING (ID)),
+long AS (
+  SELECT run_id, model_name, 'State' AS factor, State AS level, Severity, prediction FROM faced
+  UNION ALL SELECT run_id, model_name, 'Weather_Condition', Weather_Condition, Severity, prediction FROM faced
+  UNION ALL SELECT run_id, model_name, 'Civil_Twilight', Civil_Twilight, Severity, prediction FROM faced
+  UNION ALL SELECT run_id, model_name, 'Start_Year', Start_Year, Severity, prediction FROM faced),
+marked AS (
+  SELECT *, count(*) OVER (PARTITION BY run_id, model_name, factor, level, Severity) AS support FROM long),
+precisions AS (
+  SELECT run_id, model_name, factor, level, prediction AS class, avg((Severity = prediction)::INT) AS precision
+  FROM long GROUP BY ALL)
+SELECT m.run_id, m.model_name, m.factor, m.level, count(*) AS rows, avg((m.Severity = m.prediction)::INT) AS accuracy,
+  avg(coalesce(p.precision, 0)) AS precision,
+  sum((m.Severity = m.prediction)::INT / m.support) / count(DISTINCT m.Severity) AS balanced_accuracy
+FROM marked m LEFT JOIN precisions p ON p.run_id = m.run_id AND p.model_name = m.model_name AND p.factor = m.factor
+  AND p.level IS NOT DISTINCT FROM m.level AND p.class = m.Severity
+GROUP BY m.run_id, m.model_name, m.factor, m.level"""

@@ -13,7 +13,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sevlab import __version__, presets
@@ -23,7 +22,7 @@ from sevlab.operators.encoding import engineer_features, feature_columns, fit_la
 from sevlab.operators.sampling import sample_rows
 from sevlab.plans.features import engineer_train_test_split
 from sevlab.plans.splits import sample_and_split_cleaned
-from sevlab.session import cut_lineage, lasting_path, location_tag
+from sevlab.session import cut_lineage, lasting_path, latest_version, location_tag, publish_version
 from sevlab.sources.tables import read_table
 
 # Session setting naming the folder where saved models live.
@@ -241,20 +240,7 @@ def save_bundle(path: str, model: Mo.SeverityModel, prep: Prepared) -> None:
     prep.fill_stats.write.parquet(f"{path}/{version}/fill_statistics")
     if prep.test is not None:
         prep.test.write.parquet(f"{path}/{version}/test_rows")
-    spark = prep.fill_stats.sparkSession
-    named = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("saved_at"))
-    named.write.mode("append").parquet(f"{path}/versions")
-
-
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the last model saved at ``path``; None if there never was one."""
-    try:
-        versions = spark.read.parquet(f"{path}/versions")
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return f"{path}/{versions.orderBy(F.desc('saved_at')).first().version}"
+    publish_version(prep.fill_stats.sparkSession, path, version)
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[Mo.SeverityModel, DataFrame]:
@@ -308,7 +294,7 @@ def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame
     Rows still missing a feature are not scored.  No label is needed and no
     deduplication runs beyond one row per report number.
     """
-    df = raw.dropDuplicates(["ID"]).withColumnRenamed("ID", "__report_id")
+    df = raw.withColumnRenamed("ID", "__report_id")
     df = apply_group_fill(prepare_for_fill(df), fill_stats)
     df = engineer_features(df, model.levels or {})
     missing = [c for c in model.feature_cols if c not in df.columns]
@@ -316,7 +302,7 @@ def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame
         raise ValueError(f"reports lack feature columns: {', '.join(missing)}")
     df = df.select("__report_id", *model.feature_cols).na.drop(how="any", subset=model.feature_cols)
     scored = model.predict(df, out="__pred")
-    return scored.select(F.col("__report_id").alias("ID"), F.col("__pred").cast("int").alias("prediction"))
+    return scored.groupBy(F.col("__report_id").alias("ID")).agg(F.min("__pred").cast("int").alias("prediction"))
 
 
 def score_new_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,25 @@ def lasting_path(spark: SparkSession, setting: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make the finished folder ``version`` under ``path`` the one that readers take.
+
+    Its name is added to a table of versions, so readers never see half of one."""
+    named = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("saved_at"))
+    named.write.mode("append").parquet(f"{path}/versions")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last version published at ``path``; None if there never was one."""
+    try:
+        versions = spark.read.parquet(f"{path}/versions")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return f"{path}/{versions.orderBy(F.desc('saved_at')).first().version}"
+
+
 def location_tag(folder: str) -> str:
     """A short name for ``folder``: the same from any working directory, for paths and URIs alike."""
     place = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)

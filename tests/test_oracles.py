@@ -47,6 +47,7 @@ EVALUATION_JOBS = [
     "balanced_accuracy",
     "model_leaderboard",
     "select_best_model",
+    "metrics_by_condition",
 ]
 FEATURE_JOBS = ["category_levels", "minmax_scale", "apply_fitted_scaler", "label_levels", "one_hot_categories"]
 
