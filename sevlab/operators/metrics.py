@@ -8,7 +8,8 @@ counts its true rows, ``p_c`` its predicted rows and ``tp_c`` its correct rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +91,24 @@ def evaluate(
     return summary_metrics(class_stats(conf, groups, label, prediction), groups)
 
 
+def score_counts(counts: Iterable[tuple[object, object, int]], metric: str = "balanced_accuracy") -> float:
+    """One summary metric of a few (label, prediction, rows) counts already on the driver."""
+    support, predicted, correct = Counter(), Counter(), Counter()
+    for label, prediction, n in counts:
+        support[label] += n
+        predicted[prediction] += n
+        correct[label] += n if label == prediction else 0
+    value = {
+        "accuracy": lambda c: correct[c] / support[c],
+        "balanced_accuracy": lambda c: correct[c] / support[c],
+        "precision": lambda c: correct[c] / predicted[c] if predicted[c] else 0.0,
+        "recall": lambda c: correct[c] / support[c],
+        "f1": lambda c: 2 * correct[c] / (support[c] + predicted[c]),
+    }[metric]
+    weight = dict.fromkeys(support, 1) if metric == "balanced_accuracy" else support
+    return sum(weight[c] * value(c) for c in support) / sum(weight.values()) if support else 0.0
+
+
 def leaderboard(
     scores: DataFrame,
     run_col: str = "run_id",

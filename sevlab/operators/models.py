@@ -12,8 +12,9 @@ from __future__ import annotations
 import itertools
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from sevlab import presets
 from sevlab.operators import trees as T
 from sevlab.operators.encoding import apply_ranges, fit_ranges, label_from_index, label_index
-from sevlab.operators.metrics import evaluate
+from sevlab.operators.metrics import evaluate, score_counts
 from sevlab.operators.sampling import stratified_folds
 from sevlab.session import cut_lineage, ensure_checkpoint_dir, scratch_path, spread
 
@@ -125,20 +126,6 @@ def test_metrics(model: SeverityModel, test: DataFrame | None) -> dict | None:
     return {k: rows[0][k] for k in (*METRIC_NAMES, "balanced_accuracy")}
 
 
-def fold_balanced_accuracy(model: SeverityModel, held: DataFrame) -> float:
-    """Balanced accuracy on held-out rows, from one (label, prediction) count
-    aggregate whose few rows are brought to the driver."""
-    pred = model.predict(held.select(presets.TARGET, *model.feature_cols), out="__pred")
-    counts = pred.groupBy(presets.TARGET, "__pred").count().collect()
-    support: dict = {}
-    correct: dict = {}
-    for label, predicted, n in counts:
-        support[label] = support.get(label, 0) + n
-        if label == predicted:
-            correct[label] = correct.get(label, 0) + n
-    return sum(correct.get(c, 0) / n for c, n in support.items()) / len(support) if support else 0.0
-
-
 # Logistic regression
 
 
@@ -282,15 +269,33 @@ def expand_grid(grid: Mapping[str, Sequence]) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
-def _tree_params(cand: Mapping) -> tuple[int | None, int | None, int]:
+def tree_settings(cand: Mapping) -> tuple[int | None, int | None, int]:
     depth = cand.get("max_depth")
     split = cand.get("min_samples_split")
     leaf = cand.get("min_samples_leaf", 1)
     return (None if depth is None else int(depth)), (None if split is None else int(split)), int(leaf)
 
 
-def _folded(train: DataFrame, k: int, seed: int) -> DataFrame:
-    return cut_lineage(stratified_folds(train, presets.TARGET, k, seed), "folds")
+def _fit_folds(
+    train: DataFrame, feature_cols: Sequence[str], label_levels: Sequence, k: int, fold_seed: int,
+    kinds: Sequence, fit: Callable[[object, DataFrame, DataFrame], object],
+) -> dict[object, list]:
+    """``fit(kind, train rows, held-out rows)`` for each of ``kinds`` and ``k`` stratified folds,
+    several at once; the results per kind."""
+    folded = stratified_folds(train.select(presets.TARGET, *feature_cols), presets.TARGET, k, fold_seed)
+    shell = SeverityModel("", None, list(feature_cols), list(label_levels))
+    data = spread(cut_lineage(with_label(shell.assemble(folded), label_levels).select("label", "features", "fold"), "folds"))
+
+    def one_fit(kind: object, fold: int) -> object:
+        return fit(kind, data.where(F.col("fold") != fold), data.where(F.col("fold") == fold))
+
+    with ThreadPoolExecutor(GRID_PARALLELISM) as pool:
+        running = {kind: [pool.submit(copy_context().run, one_fit, kind, fold) for fold in range(k)] for kind in kinds}
+        return {kind: [f.result() for f in fits] for kind, fits in running.items()}
+
+
+def _deepest(candidates: Sequence[tuple]) -> int:
+    return max(UNLIMITED_DEPTH if c[0] is None else c[0] for c in candidates)
 
 
 def grid_search_tree(
@@ -298,46 +303,32 @@ def grid_search_tree(
     feature_cols: Sequence[str],
     label_levels: Sequence,
     candidates: Sequence[Mapping],
+    metric: str = "balanced_accuracy",
     k: int = presets.CV_FOLDS,
     seed: int = presets.SEED_MODEL,
     fold_seed: int = presets.SEED_SAMPLE,
 ) -> list[float]:
-    """Mean held-out balanced accuracy of each decision-tree candidate over ``k`` stratified folds.
+    """Mean held-out ``metric`` of each decision-tree candidate over ``k`` stratified folds.
 
     One deep tree is fitted per (leaf limit, fold); every depth and split
     limit of that leaf limit is scored by cutting it, from per-(leaf, label)
     counts of the held-out fold.
     """
     spark = train.sparkSession
-    cands = [_tree_params(c) for c in candidates] or [(None, None, 1)]
-    folded = _folded(train.select(presets.TARGET, *feature_cols), k, fold_seed)
-    shell = SeverityModel("decision_tree", None, list(feature_cols), list(label_levels))
-    data = spread(cut_lineage(with_label(shell.assemble(folded), label_levels).select("label", "features", "fold"), "cv"))
-    leaves = sorted({c[2] for c in cands})
-    deepest = max((UNLIMITED_DEPTH if d is None else d) for d, _, _ in cands)
+    cands = [tree_settings(c) for c in candidates] or [(None, None, 1)]
 
-    def one_fit(task: tuple[int, int]) -> tuple[int, int, list, list]:
-        leaf, fold = task
-        fitted = _tree(deepest, leaf, seed).setLeafCol("__leaf").fit(data.where(F.col("fold") != fold))
+    def fit(leaf: int, rows: DataFrame, held: DataFrame) -> tuple[list, list]:
+        fitted = _tree(_deepest(cands), leaf, seed).setLeafCol("__leaf").fit(rows)
         path = scratch_path(spark, "cv-tree")
         fitted.write().save(path)
-        paths = T.leaf_paths(T.read_trees(spark, path)[0])
-        held = fitted.transform(data.where(F.col("fold") == fold))
-        counts = [tuple(r) for r in held.groupBy("__leaf", "label").count().collect()]
-        return leaf, fold, paths, counts
+        counts = fitted.transform(held).groupBy("__leaf", "label").count().collect()
+        return T.leaf_paths(T.read_trees(spark, path)[0]), [tuple(r) for r in counts]
 
-    with ThreadPoolExecutor(GRID_PARALLELISM) as pool:
-        fits = list(pool.map(one_fit, [(leaf, fold) for leaf in leaves for fold in range(k)]))
-
-    scores = []
-    for depth, split, leaf in cands:
-        per_fold = [
-            T.balanced_accuracy_from_counts(counts, T.cut_predictions(paths, depth, split))
-            for lf, _, paths, counts in fits
-            if lf == leaf
-        ]
-        scores.append(sum(per_fold) / len(per_fold))
-    return scores
+    fits = _fit_folds(train, feature_cols, label_levels, k, fold_seed, sorted({c[2] for c in cands}), fit)
+    return [
+        sum(T.score_leaves(counts, T.cut_predictions(paths, depth, split), metric) for paths, counts in fits[leaf]) / k
+        for depth, split, leaf in cands
+    ]
 
 
 def grid_search_forest(
@@ -345,38 +336,33 @@ def grid_search_forest(
     feature_cols: Sequence[str],
     label_levels: Sequence,
     candidates: Sequence[Mapping],
+    metric: str = "balanced_accuracy",
     n_trees: int = 100,
     k: int = presets.CV_FOLDS,
     seed: int = presets.SEED_MODEL,
     fold_seed: int = presets.SEED_SAMPLE,
 ) -> list[float]:
-    """Mean held-out balanced accuracy of each forest candidate over ``k`` stratified folds.
+    """Mean held-out ``metric`` of each forest candidate over ``k`` stratified folds.
 
-    Candidates that differ only in a split limit that cannot bind (at most
-    twice the leaf limit) share one set of fits."""
-    cands = list(candidates) or [{}]
-    folded = _folded(train.select(presets.TARGET, *feature_cols), k, fold_seed)
+    One deep forest is fitted per (leaf limit, bootstrap choice, fold) and cut for
+    every depth and split limit."""
+    spark = train.sparkSession
+    cands = [(*tree_settings(c), bool(c.get("bootstrap", 1))) for c in candidates] or [(None, None, 1, True)]
+    cuts = sorted({c[:2] for c in cands}, key=str)
     subset = sqrt_features(len(feature_cols))
+    ensure_checkpoint_dir(spark)
 
-    def effective(c: Mapping) -> tuple:
-        depth, split, leaf = _tree_params(c)
-        boot = bool(c.get("bootstrap", 1))
-        return depth, (split if T.needs_split_cut(split, leaf) else None), leaf, boot
-
-    unique = sorted({effective(c) for c in cands}, key=str)
-
-    def one_fit(task: tuple[tuple, int]) -> tuple[tuple, float]:
-        (depth, split, leaf, boot), fold = task
-        model = fit_forest(
-            "random_forest", folded.where(F.col("fold") != fold), feature_cols, label_levels,
-            n_trees, depth, split, leaf, boot, subset, seed,
-        )
-        return (depth, split, leaf, boot), fold_balanced_accuracy(model, folded.where(F.col("fold") == fold))
+    def fit(kind: tuple[int, bool], rows: DataFrame, held: DataFrame) -> dict[tuple, float]:
+        leaf, bootstrap = kind
+        fitted = _forest(n_trees, _deepest(cands), leaf, bootstrap, subset, seed).setLeafCol("leaf").fit(rows)
+        path = scratch_path(spark, "cv-forest")
+        fitted.write().save(path)
+        nodes = T.read_forest(spark, path)
+        counts = T.count_cut_predictions(fitted.transform(held).select("label", "leaf"), [T.cut_leaf_shares(nodes, *c) for c in cuts])
+        return {c: score_counts(n, metric) for c, n in zip(cuts, counts, strict=True)}
 
-    with ThreadPoolExecutor(GRID_PARALLELISM) as pool:
-        results = list(pool.map(one_fit, [(u, f) for u in unique for f in range(k)]))
-    mean = {u: sum(s for key, s in results if key == u) / k for u in unique}
-    return [mean[effective(c)] for c in cands]
+    fits = _fit_folds(train, feature_cols, label_levels, k, fold_seed, sorted({c[2:] for c in cands}), fit)
+    return [sum(scores[c[:2]] for scores in fits[c[2:]]) / k for c in cands]
 
 
 def best_candidate(scores: Sequence[float]) -> int:

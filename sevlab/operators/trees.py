@@ -17,7 +17,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sevlab.operators.metrics import score_counts
 
 NODE_FIELDS = ("id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split")
 
@@ -147,16 +154,51 @@ def cut_predictions(
     return out
 
 
-def balanced_accuracy_from_counts(
-    leaf_label_counts: Iterable[tuple[int, float, int]], leaf_prediction: Sequence[float]
+def score_leaves(
+    leaf_label_counts: Iterable[tuple[int, float, int]], leaf_prediction: Sequence[float], metric: str = "balanced_accuracy"
 ) -> float:
-    """Mean recall over the classes present, from held-out rows counted per (leaf, label)."""
-    support: dict[float, int] = {}
-    correct: dict[float, int] = {}
-    for leaf, label, count in leaf_label_counts:
-        support[label] = support.get(label, 0) + count
-        if leaf_prediction[int(leaf)] == label:
-            correct[label] = correct.get(label, 0) + count
-    classes = [c for c, n in support.items() if n > 0]
-    return sum(correct.get(c, 0) / support[c] for c in classes) / len(classes) if classes else 0.0
-
+    """A metric of held-out rows counted per (leaf, label)."""
+    return score_counts([(label, leaf_prediction[int(leaf)], n) for leaf, label, n in leaf_label_counts], metric)
+
+
+def read_forest(spark: SparkSession, model_path: str) -> pa.Table:
+    """The nodes of a saved forest, ordered by tree and node id."""
+    fields = ("id", "leftChild", "rightChild", "rawCount", "impurityStats")
+    nodes = spark.read.parquet(f"{model_path}/data").select("treeID", *[f"nodeData.{f}" for f in fields])
+    return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
+def cut_leaf_shares(forest: pa.Table, max_depth: int | None, min_split: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Class shares at the node in which each leaf ends after the cut, for the leaves of all
+    trees in order, and the number of each tree's first leaf."""
+    tree, ids, left, right, count = (forest[c].to_numpy() for c in ("treeID", "id", "leftChild", "rightChild", "rawCount"))
+    offset = np.arange(len(ids)) - ids
+    leaves = np.flatnonzero(left < 0)
+    ends = np.arange(len(ids))
+    level, depth = np.flatnonzero(ids == 0), 0
+    while len(level):
+        inner = level[left[level] >= 0]
+        stops = (ends[inner] != inner) | (count[inner] < (min_split or 0)) | (max_depth is not None and depth >= max_depth)
+        level, depth = np.concatenate([offset[inner] + left[inner], offset[inner] + right[inner]]), depth + 1
+        ends[level] = np.where(np.tile(stops, 2), np.tile(ends[inner], 2), level)
+    stats = np.stack(forest["impurityStats"].to_numpy())[ends[leaves]]
+    return stats / stats.sum(axis=1, keepdims=True), np.searchsorted(tree[leaves], np.unique(tree))
+
+
+def count_cut_predictions(held: DataFrame, cuts: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[list[tuple[float, float, int]]]:
+    """For each cut of a forest, the rows of ``held`` per (label, prediction).
+
+    ``held`` has ``label`` and ``leaf``, the leaf reached in each tree.  All cuts are
+    scored in one pass; each tree votes with its class shares."""
+
+    @F.pandas_udf("array<double>")
+    def predict(leaf: pd.Series) -> pd.Series:
+        reached = np.stack(leaf).astype(np.int64)
+        votes = [sum(shares[first[t] + reached[:, t]] for t in range(len(first))) for shares, first in cuts]
+        return pd.Series(list(np.stack([v.argmax(axis=1) for v in votes], axis=1).astype(float)))
+
+    each = held.select("label", F.posexplode(predict(vector_to_array("leaf"))).alias("cut", "prediction"))
+    counts: list[list] = [[] for _ in cuts]
+    for cut_no, label, prediction, n in each.groupBy("cut", "label", "prediction").count().collect():
+        counts[cut_no].append((label, prediction, n))
+    return counts

@@ -10,7 +10,9 @@ prepared table and a lost executor never forces a re-clean.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from sevlab.operators.encoding import engineer_features, feature_columns, fit_la
 from sevlab.operators.sampling import sample_rows
 from sevlab.plans.features import engineer_train_test_split
 from sevlab.plans.splits import sample_and_split_cleaned
-from sevlab.session import cut_lineage, lasting_path, latest_version, location_tag, publish_version
+from sevlab.session import cut_lineage, lasting_path, latest_version, location_tag, passing_tables, publish_version
 from sevlab.sources.tables import read_table
 
 # Session setting naming the folder where saved models live.
@@ -38,6 +40,7 @@ class Prepared:
     label_levels: list
     levels: dict
     fill_stats: DataFrame
+    forest_cap: int | None = presets.FOREST_ROW_CAP
 
     @property
     def train(self) -> DataFrame:
@@ -47,29 +50,43 @@ class Prepared:
     def test(self) -> DataFrame | None:
         return self.features.where(F.col("split") == "test")
 
+    @cached_property
+    def forest_train(self) -> DataFrame:
+        """The first ``forest_cap`` training rows in a seeded order of their own (all if fewer)."""
+        return cut_lineage(sample_rows(self.train, self.forest_cap, presets.SEED_SAMPLE, salt="cap"), "capped")
 
-def prepare_reports(
-    raw: DataFrame,
+    def rows_for(self, kind: str) -> DataFrame:
+        """What a kind of classifier is tuned and fitted on."""
+        return self.forest_train if kind == "random_forest" else self.train
+
+
+def prepare_cleaned(
+    cleaned: DataFrame,
+    fill_stats: DataFrame,
     sample_size: int | None = presets.SAMPLE_SIZE,
     test_size: float = presets.TEST_SIZE,
     seed: int = presets.SEED_SAMPLE,
     stratify: bool = True,
 ) -> Prepared:
-    """Clean, sample (all reports if ``sample_size`` is None) and split, by default
+    """Sample cleaned reports (all if ``sample_size`` is None) and split them, by default
     80/20 with even class shares, and engineer both sides with a vocabulary fitted
     on train."""
-    cleaned, stats = clean_with_statistics(raw)
-    cleaned = cut_lineage(cleaned, "cleaned")
     split = cut_lineage(sample_and_split_cleaned(cleaned, sample_size, test_size, seed, stratify), "split")
     feats, levels = engineer_train_test_split(split)
     feats = cut_lineage(feats, "features")
     train = feats.where(F.col("split") == "train")
-    return Prepared(feats, feature_columns(feats), fit_label_levels(train), levels, stats)
+    return Prepared(feats, feature_columns(feats), fit_label_levels(train), levels, fill_stats)
+
+
+def clean_once(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned reports, written to the checkpoint folder, and the fill values used."""
+    cleaned, stats = clean_with_statistics(read_table(spark, folder, "accident_reports"))
+    return cut_lineage(cleaned, "cleaned"), stats
 
 
 def prepare(spark: SparkSession, folder: str, **choices) -> Prepared:
-    """``choices``: how to sample and split, as in ``prepare_reports``."""
-    return prepare_reports(read_table(spark, folder, "accident_reports"), **choices)
+    """``choices``: how to sample and split, as in ``prepare_cleaned``."""
+    return prepare_cleaned(*clean_once(spark, folder), **choices)
 
 
 def tuning_grid(spark: SparkSession, folder: str, model_name: str) -> dict[str, list]:
@@ -97,88 +114,91 @@ def _metrics_frame(spark: SparkSession, metrics: dict | None, extra: dict | None
     return spark.createDataFrame([tuple(values)], schema)
 
 
-# Trainers on a prepared split
+# Training on a prepared split
 
 
-def run_logistic_regression(prep: Prepared, grid: dict) -> tuple[Mo.SeverityModel, dict | None]:
-    max_iter = int(grid.get("max_iter", [500])[0])
-    model = Mo.train_logistic_regression(prep.train, prep.feature_cols, prep.label_levels, c=1.0, max_iter=max_iter)
-    return model, Mo.test_metrics(model, prep.test)
+@dataclass
+class Tuned:
+    """The settings chosen for one kind of classifier; scores only where a search was made."""
 
+    settings: dict
+    scores: list[float]
 
-def run_decision_tree(prep: Prepared, grid: dict) -> tuple[Mo.SeverityModel, dict | None, dict, float, list]:
-    candidates = Mo.expand_grid(grid)
-    scores = Mo.grid_search_tree(prep.train, prep.feature_cols, prep.label_levels, candidates)
-    best = Mo.best_candidate(scores)
-    depth, split, leaf = Mo._tree_params(candidates[best] if candidates else {})
-    model = Mo.fit_decision_tree(prep.train, prep.feature_cols, prep.label_levels, depth, split, leaf)
-    params = {"max_depth": depth, "min_samples_split": split, "min_samples_leaf": leaf}
-    return model, Mo.test_metrics(model, prep.test), params, scores[best], scores
+    @property
+    def score(self) -> float:
+        return max(self.scores)
 
 
-def capped_train(prep: Prepared, cap: int | None) -> DataFrame:
-    """The first ``cap`` training rows in a seeded order of their own (all if fewer)."""
-    return cut_lineage(sample_rows(prep.train, cap, presets.SEED_SAMPLE, salt="cap"), "capped")
+TUNED_KINDS = ("decision_tree", "random_forest")
 
 
-def run_random_forest(
-    prep: Prepared, grid: dict, cap: int | None = presets.FOREST_ROW_CAP, n_trees: int = 100
-) -> tuple[Mo.SeverityModel, dict | None, dict, float]:
-    train = capped_train(prep, cap)
+def tune(prep: Prepared, kind: str, grid: Mapping[str, Sequence], metric: str = "balanced_accuracy") -> Tuned:
+    """Search the grid of a decision tree or forest by cross-validation; other kinds
+    take the first value of each list."""
+    if kind not in TUNED_KINDS:
+        return Tuned({name: values[0] for name, values in grid.items()}, [])
     candidates = Mo.expand_grid(grid)
-    scores = Mo.grid_search_forest(train, prep.feature_cols, prep.label_levels, candidates, n_trees=n_trees)
-    best = Mo.best_candidate(scores)
-    cand = candidates[best] if candidates else {}
-    depth, split, leaf = Mo._tree_params(cand)
-    boot = bool(cand.get("bootstrap", 1))
-    model = Mo.fit_forest(
-        "random_forest", train, prep.feature_cols, prep.label_levels, n_trees, depth, split, leaf, boot,
-        Mo.sqrt_features(len(prep.feature_cols)),
-    )
-    params = {"max_depth": depth, "min_samples_split": split, "min_samples_leaf": leaf}
-    return model, Mo.test_metrics(model, prep.test), params, scores[best]
+    search = Mo.grid_search_tree if kind == "decision_tree" else Mo.grid_search_forest
+    scores = search(prep.rows_for(kind), prep.feature_cols, prep.label_levels, candidates, metric)
+    return Tuned(candidates[Mo.best_candidate(scores)], scores)
 
 
-def run_bagged_trees(prep: Prepared, grid: dict, n_trees: int = 10) -> tuple[Mo.SeverityModel, dict | None]:
-    depth, split, leaf = Mo._tree_params({k: v[0] for k, v in grid.items()})
-    model = Mo.fit_forest(
-        "bagged_trees", prep.train, prep.feature_cols, prep.label_levels, n_trees, depth, split, leaf, True, "all"
-    )
-    return model, Mo.test_metrics(model, prep.test)
+def fit(prep: Prepared, kind: str, settings: Mapping) -> Mo.SeverityModel:
+    """One classifier with the given settings."""
+    data = prep.rows_for(kind), prep.feature_cols, prep.label_levels
+    if kind == "logistic_regression":
+        return Mo.train_logistic_regression(*data, c=1.0, max_iter=int(settings.get("max_iter", 500)))
+    limits = Mo.tree_settings(settings)
+    if kind == "decision_tree":
+        return Mo.fit_decision_tree(*data, *limits)
+    if kind == "random_forest":
+        subset = Mo.sqrt_features(len(prep.feature_cols))
+        return Mo.fit_forest(kind, *data, 100, *limits, bool(settings.get("bootstrap", 1)), subset)
+    if kind == "bagged_trees":
+        return Mo.fit_forest(kind, *data, 10, *limits, True, "all")
+    raise ValueError(f"unknown kind of classifier: {kind}")
+
+
+def tune_and_fit(spark: SparkSession, folder: str, prep: Prepared, kind: str, metric: str = "balanced_accuracy") -> tuple[Mo.SeverityModel, Tuned]:
+    tuned = tune(prep, kind, tuning_grid(spark, folder, kind), metric)
+    return fit(prep, kind, tuned.settings), tuned
 
 
 # Jobs
 
 
-_TUNED_SCHEMA = "max_depth int, min_samples_split int, min_samples_leaf int, cv_balanced_accuracy double"
+def _trained(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Test metrics of one kind of classifier, with the settings found if it is tuned."""
+    with passing_tables(spark):
+        prep = prepare(spark, folder)
+        model, tuned = tune_and_fit(spark, folder, prep, kind)
+        metrics = Mo.test_metrics(model, prep.test)
+    if kind not in TUNED_KINDS:
+        return _metrics_frame(spark, metrics)
+    names = ("max_depth", "min_samples_split", "min_samples_leaf")
+    found = dict(zip(names, Mo.tree_settings(tuned.settings), strict=True))
+    schema = ", ".join(f"{n} int" for n in names) + ", cv_balanced_accuracy double"
+    return _metrics_frame(spark, metrics, {**found, "cv": tuned.score}, schema)
 
 
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled multinomial logistic regression on the train side, scored on test."""
-    prep = prepare(spark, folder)
-    _, metrics = run_logistic_regression(prep, tuning_grid(spark, folder, "logistic_regression"))
-    return _metrics_frame(spark, metrics)
+    return _trained(spark, folder, "logistic_regression")
 
 
 def tune_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Decision tree tuned by 5-fold stratified cross-validation, refit, scored on test."""
-    prep = prepare(spark, folder)
-    _, metrics, params, cv, _ = run_decision_tree(prep, tuning_grid(spark, folder, "decision_tree"))
-    return _metrics_frame(spark, metrics, {**params, "cv": cv}, _TUNED_SCHEMA)
+    return _trained(spark, folder, "decision_tree")
 
 
 def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest tuned on the first 20000 train rows, scored on the whole test side."""
-    prep = prepare(spark, folder)
-    _, metrics, params, cv = run_random_forest(prep, tuning_grid(spark, folder, "random_forest"))
-    return _metrics_frame(spark, metrics, {**params, "cv": cv}, _TUNED_SCHEMA)
+    return _trained(spark, folder, "random_forest")
 
 
 def train_bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Ten trees on bootstrap samples of the train side, probabilities averaged."""
-    prep = prepare(spark, folder)
-    _, metrics = run_bagged_trees(prep, tuning_grid(spark, folder, "bagged_trees"))
-    return _metrics_frame(spark, metrics)
+    return _trained(spark, folder, "bagged_trees")
 
 
 def grid_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,32 +211,80 @@ def grid_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_name string, candidate_no int, param_name string, value double")
 
 
-def grid_search(spark: SparkSession, folder: str, model_name: str = "decision_tree") -> DataFrame:
-    """Mean 5-fold balanced accuracy of every candidate of a tree model; the best marked."""
-    prep = prepare(spark, folder)
-    grid = tuning_grid(spark, folder, model_name)
-    candidates = Mo.expand_grid(grid)
-    if model_name == "random_forest":
-        train = capped_train(prep, presets.FOREST_ROW_CAP)
-        scores = Mo.grid_search_forest(train, prep.feature_cols, prep.label_levels, candidates)
-    else:
-        scores = Mo.grid_search_tree(prep.train, prep.feature_cols, prep.label_levels, candidates)
+def grid_search(spark: SparkSession, folder: str, model_name: str = "decision_tree", metric: str = "balanced_accuracy") -> DataFrame:
+    """Mean 5-fold score of every candidate of a tree model; the best marked."""
+    with passing_tables(spark):
+        scores = tune(prepare(spark, folder), model_name, tuning_grid(spark, folder, model_name), metric).scores
     best = Mo.best_candidate(scores)
     rows = [(model_name, i, float(s), i == best) for i, s in enumerate(scores)]
     return spark.createDataFrame(rows, "model_name string, candidate_no int, mean_score double, is_best boolean")
 
 
-def importance_frame(spark: SparkSession, model: Mo.SeverityModel) -> DataFrame:
+def ranked_importances(model: Mo.SeverityModel) -> list[tuple[str, float, int]]:
+    """Feature, importance and rank, highest first, ties by name."""
     pairs = sorted(model.feature_importance(), key=lambda p: (-p[1], p[0]))
-    rows = [(f, float(v), i + 1) for i, (f, v) in enumerate(pairs)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    return [(feature, value, rank) for rank, (feature, value) in enumerate(pairs, 1)]
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Features of the tuned decision tree by importance, highest first."""
-    prep = prepare(spark, folder)
-    model, *_ = run_decision_tree(prep, tuning_grid(spark, folder, "decision_tree"))
-    return importance_frame(spark, model)
+def feature_importance(spark: SparkSession, folder: str, model_name: str = "decision_tree") -> DataFrame:
+    """Features of a tuned tree model by importance, highest first."""
+    with passing_tables(spark):
+        model, _ = tune_and_fit(spark, folder, prepare(spark, folder), model_name)
+    return spark.createDataFrame(ranked_importances(model), "feature string, importance double, rank int")
+
+
+def compare_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives the predicted severity in the tree, the forest and the bagged trees, trained on one split."""
+    rows = []
+    with passing_tables(spark):
+        prep = prepare(spark, folder)
+        for kind in ("decision_tree", "random_forest", "bagged_trees"):
+            model, _ = tune_and_fit(spark, folder, prep, kind)
+            rows += [(kind, *row) for row in ranked_importances(model)]
+    return spark.createDataFrame(rows, "model_name string, feature string, importance double, rank int")
+
+
+# Does the choice of model hold with all reports, or with another seed?
+COMPARED_RUNS = ({}, {"sample_size": None}, {"seed": presets.SEED_SAMPLE + 1})
+
+
+def best_by(metrics: Mapping[str, Mapping[str, float]]) -> dict[str, list[str]]:
+    """For each model the metrics it leads, in alphabetical order; ties go to the earlier kind."""
+    kinds = [k for k in presets.MODEL_ORDER if k in metrics]
+    leads: dict[str, list[str]] = {k: [] for k in kinds}
+    for name in sorted((*Mo.METRIC_NAMES, "balanced_accuracy")):
+        leads[kinds[Mo.best_candidate([metrics[k][name] for k in kinds])]].append(name)
+    return leads
+
+
+def compare_model_runs(
+    spark: SparkSession, folder: str, runs: Sequence[Mapping] = COMPARED_RUNS, tuning_metric: str = "balanced_accuracy"
+) -> DataFrame:
+    """Train the four models once for each of ``runs`` and show which leads by which metric.
+
+    Each run names how it samples and splits, as in ``prepare_cleaned``.  Tree and
+    forest are tuned in the first run; the others reuse the settings found."""
+    usual = {"sample_size": presets.SAMPLE_SIZE, "test_size": presets.TEST_SIZE, "seed": presets.SEED_SAMPLE, "stratify": True}
+    rows, settings = [], {}
+    with passing_tables(spark):
+        cleaned = clean_once(spark, folder)
+        for run_no, choices in enumerate(runs, 1):
+            choices = {**usual, **choices}
+            prep = prepare_cleaned(*cleaned, **choices)
+            metrics = {}
+            for kind in presets.MODEL_ORDER:
+                if kind not in settings:
+                    settings[kind] = tune(prep, kind, tuning_grid(spark, folder, kind), tuning_metric).settings
+                metrics[kind] = Mo.test_metrics(fit(prep, kind, settings[kind]), prep.test)
+            sizes, leads = (prep.train.count(), prep.test.count()), best_by(metrics)
+            for kind, found in metrics.items():
+                values = [float(found[name]) for name in (*Mo.METRIC_NAMES, "balanced_accuracy")]
+                rows.append((run_no, kind, *[choices[c] for c in usual], *sizes, *values, leads[kind]))
+    return spark.createDataFrame(
+        rows,
+        "run_no int, model_name string, sample_size bigint, test_size double, seed bigint, stratify boolean, train_rows bigint, test_rows bigint, "
+        "accuracy double, precision double, recall double, f1 double, balanced_accuracy double, best_by array<string>",
+    )
 
 
 # Saved model
@@ -250,24 +318,20 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[Mo.SeverityModel, DataF
     return Mo.SeverityModel.load(spark, f"{version}/classifier"), spark.read.parquet(f"{version}/fill_statistics")
 
 
-def best_model_run(spark: SparkSession, folder: str, path: str, metric: str = "precision", **choices) -> DataFrame:
+def best_model_run(
+    spark: SparkSession, folder: str, path: str, metric: str = "precision", tuning_metric: str = "balanced_accuracy", **choices
+) -> DataFrame:
     """Train all four models on one prepared split, rank them by a test metric (a
     missing score counts as 0, ties to the earlier kind) and save the winner with
     its preprocessing at ``path``, where it takes the place of any earlier one.
-    ``choices``: how to sample and split, as in ``prepare_reports``."""
-    prep = prepare(spark, folder, **choices)
-    lr, lr_m = run_logistic_regression(prep, tuning_grid(spark, folder, "logistic_regression"))
-    dt, dt_m, *_ = run_decision_tree(prep, tuning_grid(spark, folder, "decision_tree"))
-    rf, rf_m, *_ = run_random_forest(prep, tuning_grid(spark, folder, "random_forest"))
-    bg, bg_m = run_bagged_trees(prep, tuning_grid(spark, folder, "bagged_trees"))
-    results = list(zip(presets.MODEL_ORDER, (lr, dt, rf, bg), (lr_m, dt_m, rf_m, bg_m)))
-    score = [(m or {}).get(metric) or 0.0 for _, _, m in results]
-    best = Mo.best_candidate(score)
-    save_bundle(path, results[best][1], prep)
-    rows = [
-        (name, *[(None if m is None else float(m[k])) for k in Mo.METRIC_NAMES], i == best)
-        for i, (name, _, m) in enumerate(results)
-    ]
+    ``choices``: how to sample and split, as in ``prepare_cleaned``."""
+    with passing_tables(spark):
+        prep = prepare(spark, folder, **choices)
+        models = [tune_and_fit(spark, folder, prep, kind, tuning_metric)[0] for kind in presets.MODEL_ORDER]
+        metrics = [Mo.test_metrics(model, prep.test) or {} for model in models]
+        best = Mo.best_candidate([m.get(metric) or 0.0 for m in metrics])
+        save_bundle(path, models[best], prep)
+    rows = [(model.kind, *[m.get(k) for k in Mo.METRIC_NAMES], i == best) for i, (model, m) in enumerate(zip(models, metrics, strict=True))]
     schema = "model_name string, " + ", ".join(f"{k} double" for k in Mo.METRIC_NAMES) + ", is_best boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -327,6 +391,6 @@ def stratified_folds(spark: SparkSession, folder: str, k: int = presets.CV_FOLDS
     return assign_folds(prep.train.drop("split"), presets.TARGET, k, presets.SEED_SAMPLE)
 
 
-def cap_training_rows(spark: SparkSession, folder: str, cap: int = presets.FOREST_ROW_CAP) -> DataFrame:
+def cap_training_rows(spark: SparkSession, folder: str, cap: int | None = presets.FOREST_ROW_CAP) -> DataFrame:
     """The training rows the forest search and fit use: the first ``cap`` in a seeded order."""
-    return capped_train(prepare(spark, folder), cap).drop("split")
+    return replace(prepare(spark, folder), forest_cap=cap).forest_train.drop("split")

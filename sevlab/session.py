@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 # where adaptive execution splits skewed partitions.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Intermediate tables made within ``passing_tables``.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (a shared file system on a cluster)."""
@@ -29,7 +35,26 @@ def checkpoint_base(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one intermediate table, under the shared checkpoint folder."""
-    return f"{checkpoint_base(spark)}/sevlab-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_base(spark)}/sevlab-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables made in the ``with`` block when it ends.
+
+    For jobs whose result no longer reads them, such as scores of fitted models."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def lasting_path(spark: SparkSession, setting: str, *parts: str) -> str:

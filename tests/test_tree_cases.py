@@ -1,11 +1,12 @@
 """Tree cuts: the node-table rewrite, split limits in fitted models, and
 scoring cut candidates from leaf counts."""
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from sevlab.operators import models as Mo
 from sevlab.operators import trees as T
+from sevlab.operators.metrics import evaluate, score_counts
 
 
 def _node(i, stats, left=-1, right=-1, feature=-1, threshold=None):
@@ -39,9 +40,9 @@ def test_candidate_scores_from_leaf_counts():
     paths = T.leaf_paths(NODES)
     # held-out rows per (leaf index, label): leaf 0 -> node 1, leaf 1 -> node 3, leaf 2 -> node 4
     counts = [(0, 0.0, 5), (1, 0.0, 3), (1, 1.0, 1), (2, 1.0, 4)]
-    full = T.balanced_accuracy_from_counts(counts, T.cut_predictions(paths, None, None))
+    full = T.score_leaves(counts, T.cut_predictions(paths, None, None))
     assert full == (5 + 3) / 8 * 0.5 + 4 / 5 * 0.5
-    shallow = T.balanced_accuracy_from_counts(counts, T.cut_predictions(paths, 1, None))
+    shallow = T.score_leaves(counts, T.cut_predictions(paths, 1, None))
     assert shallow == 5 / 8 * 0.5 + 5 / 5 * 0.5
 
 
@@ -60,7 +61,7 @@ def test_split_limit_holds_in_fitted_tree(spark):
     model.model.write().overwrite().save(path)
     nodes = T.read_trees(spark, path)[0]
     assert all(n.is_leaf or n.rawCount >= 200 for n in nodes)
-    assert all(n.is_leaf or n.rawCount >= 5 for n in nodes)
+    assert all(n.rawCount >= 5 for n in nodes if n.is_leaf)
     reloaded = DecisionTreeClassificationModel.load(path)
     assert reloaded.depth <= 8
     imp = model.feature_importance()
@@ -78,6 +79,53 @@ def test_bagged_trees_keep_limits(spark):
     assert pred.where(F.col("prediction").isNull()).count() == 0
 
 
+def test_leaf_limit_binds(spark):
+    df = _data(spark)
+    model = Mo.fit_decision_tree(df, ["a", "b"], [1, 2], max_depth=8, min_samples_split=None, min_samples_leaf=90)
+    path = f"{spark.conf.get('sevlab.model.dir')}/leaf-check"
+    model.model.write().overwrite().save(path)
+    leaves = [n.rawCount for n in T.read_trees(spark, path)[0] if n.is_leaf]
+    assert len(leaves) > 1 and min(leaves) >= 90
+
+
+def test_cut_tree_scores_equal_direct_fits(spark):
+    df = _data(spark).select("Severity", "a", "b")  # folds depend on the order of columns
+    folded = Mo.stratified_folds(df, "Severity", 3, 1).cache()
+    candidates = [{"max_depth": d, "min_samples_split": s, "min_samples_leaf": 5} for d in (2, 4) for s in (20, 200)]
+    scores = Mo.grid_search_tree(df, ["a", "b"], [1, 2], candidates, k=3, fold_seed=1)
+    for candidate, score in zip(candidates, scores, strict=True):
+        direct = []
+        for fold in range(3):
+            model = Mo.fit_decision_tree(folded.where(F.col("fold") != fold), ["a", "b"], [1, 2], *Mo.tree_settings(candidate))
+            direct.append(Mo.test_metrics(model, folded.where(F.col("fold") == fold))["balanced_accuracy"])
+        assert abs(score - sum(direct) / 3) < 1e-9
+
+
+def test_cut_forest_predicts_like_the_model_written_back(spark):
+    df = _data(spark)
+    shell = Mo.fit_forest("random_forest", df, ["a", "b"], [1, 2], 7, 6, None, 5, True, "1")
+    path = f"{spark.conf.get('sevlab.model.dir')}/forest-cut"
+    shell.model.write().overwrite().save(path)
+    data = Mo.with_label(shell.assemble(df), [1, 2]).select("label", "features")
+    nodes = T.read_forest(spark, path)
+    cuts = [(None, None), (2, None), (None, 150), (3, 60), (0, None)]
+    leaves = shell.model.setLeafCol("leaf") if hasattr(shell.model, "setLeafCol") else shell.model.copy({shell.model.leafCol: "leaf"})
+    counts = T.count_cut_predictions(leaves.transform(data).select("label", "leaf"), [T.cut_leaf_shares(nodes, *c) for c in cuts])
+    for n, (depth, split) in enumerate(cuts):
+        trees = {t: T.cut(x, depth, split) for t, x in T.read_trees(spark, path).items()}
+        model = T.write_cut_model(spark, path, f"{path}-{n}", trees, RandomForestClassificationModel)
+        direct = model.transform(data).groupBy("label", "prediction").count().collect()
+        assert sorted(counts[n]) == sorted(tuple(r) for r in direct)
+
+
+def test_score_counts_equals_the_distributed_metrics(spark):
+    counts = [(1, 1, 5), (1, 2, 2), (2, 2, 4), (3, 1, 1), (2, 4, 3)]
+    rows = spark.createDataFrame([(a, b) for a, b, n in counts for _ in range(n)], "Severity int, prediction int")
+    expected = evaluate(rows).first()
+    for metric in ("accuracy", "precision", "recall", "f1", "balanced_accuracy"):
+        assert abs(score_counts(counts, metric) - expected[metric]) < 1e-12
+
+
 def test_grid_expansion_order():
     grid = {"min_samples_split": [15, 30], "max_depth": [11, 13]}
     cands = Mo.expand_grid(grid)
