@@ -21,9 +21,10 @@ from sevlab.operators.cleaning import drop_columns
 MAX_LEVELS = 1_000
 
 
-def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def level_table(df: DataFrame, cols: Sequence[str], first: int | None = None) -> DataFrame:
     """One row per (column_name, level) for the distinct non-null values of ``cols``,
-    with ``level_index`` from 0 in binary string order and ``omitted`` for index 0."""
+    with ``level_index`` from 0 in binary string order and ``omitted`` for index 0;
+    only the ``first`` levels of each column if given."""
     parts = [
         df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")).where(F.col("level").isNotNull())
         for c in cols
@@ -35,23 +36,25 @@ def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for p in parts[1:]:
         levels = levels.unionByName(p)
     levels = levels.distinct()
-    # One row per distinct level, so the window partitions are small.
     order = Window.partitionBy("column_name").orderBy("level")
-    index = (F.row_number().over(order) - 1).cast("int")
-    return levels.select("column_name", "level", index.alias("level_index")).withColumn(
-        "omitted", F.col("level_index") == 0
-    )
+    numbered = levels.withColumn("__number", F.row_number().over(order))
+    if first is not None:  # Spark then also keeps no more than these before the shuffle
+        numbered = numbered.where(F.col("__number") <= first)
+    index = (F.col("__number") - 1).cast("int")
+    return numbered.select("column_name", "level", index.alias("level_index"), (index == 0).alias("omitted"))
 
 
 def fit_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column, brought to the driver."""
-    rows = level_table(df, cols).select("column_name", "level", "level_index").collect()
+    """Sorted distinct non-null values of each column, brought to the driver.
+
+    Fails for a column with more than ``max_levels``, without collecting them all."""
+    rows = level_table(df, cols, max_levels + 1).select("column_name", "level", "level_index").collect()
     levels: dict[str, list[str]] = {c: [] for c in cols if c in df.columns}
     for r in sorted(rows, key=lambda r: (r.column_name, r.level_index)):
         levels[r.column_name].append(r.level)
     for c, v in levels.items():
         if len(v) > max_levels:
-            raise ValueError(f"{c} has {len(v)} levels, more than {max_levels}")
+            raise ValueError(f"{c} has more than {max_levels} levels")
     return levels
 
 

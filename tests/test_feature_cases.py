@@ -55,3 +55,10 @@ def test_duration_signed_across_clock_change(spark):
     df = df.selectExpr("to_timestamp_ntz(a) AS a", "to_timestamp_ntz(b) AS b")
     row = df.select(E.duration_minutes("a", "b"), E.duration_minutes("b", "a")).first()
     assert tuple(row) == (120.5, -120.5)
+
+
+def test_too_many_levels_fail_and_exactly_the_limit_passes(spark):
+    df = spark.createDataFrame([(c,) for c in "dbcab"], "kind string")
+    assert E.fit_levels(df, ["kind"], max_levels=4) == {"kind": ["a", "b", "c", "d"]}
+    with pytest.raises(ValueError, match="more than 3 levels"):
+        E.fit_levels(df, ["kind"], max_levels=3)
