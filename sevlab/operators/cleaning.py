@@ -146,14 +146,21 @@ def prepare_for_fill(df: DataFrame) -> DataFrame:
     return calm_wind_speed_fill(df)
 
 
-def clean_with_statistics(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The whole cleaning run, also returning the (State, Start_Month) fill
-    statistics it used, so they can be stored beside a model."""
+def complete_reports(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All of cleaning but the removal of duplicates, and the (State, Start_Month)
+    fill statistics used."""
     require_columns(df, presets.REQUIRED_FOR_CLEANING)
     prepared = prepare_for_fill(df)
     stats = cut_lineage(group_fill_statistics(prepared), "fill-statistics")
     filled = apply_group_fill(prepared, stats, stats_rows=stats.count())
-    return drop_duplicate_rows(drop_incomplete_rows(filled)), stats
+    return drop_incomplete_rows(filled), stats
+
+
+def clean_with_statistics(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole cleaning run, also returning the fill statistics it used, so they
+    can be stored beside a model."""
+    complete, stats = complete_reports(df)
+    return drop_duplicate_rows(complete), stats
 
 
 def clean_reports(df: DataFrame) -> DataFrame:

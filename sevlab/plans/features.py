@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from sevlab import presets
 from sevlab.operators import encoding as E
-from sevlab.operators.cleaning import normalize_wind_direction
+from sevlab.operators.cleaning import complete_reports, normalize_wind_direction
 from sevlab.plans.splits import cleaned, sample_and_split_cleaned
 from sevlab.session import cut_lineage
 from sevlab.sources.tables import read_table
 
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Levels of Side, Civil_Twilight and Wind_Direction after cleaning, the omitted one marked."""
-    return E.level_table(cleaned(spark, folder), presets.ONE_HOT)
+    """Levels of Side, Civil_Twilight and Wind_Direction after cleaning, the omitted one marked.
+
+    Duplicate reports can't add a level, so they are not removed first."""
+    complete, _ = complete_reports(read_table(spark, folder, "accident_reports"))
+    seen = cut_lineage(complete.select(*presets.ONE_HOT).distinct(), "seen-levels")
+    return E.level_table(seen, presets.ONE_HOT)
 
 
 def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
