@@ -365,8 +365,10 @@ def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame
     if missing:
         raise ValueError(f"reports lack feature columns: {', '.join(missing)}")
     df = df.select("__report_id", *model.feature_cols).na.drop(how="any", subset=model.feature_cols)
-    scored = model.predict(df, out="__pred")
-    return scored.groupBy(F.col("__report_id").alias("ID")).agg(F.min("__pred").cast("int").alias("prediction"))
+    scored = model.predict(df, out="__pred").select(F.col("__report_id").alias("ID"), F.col("__pred").cast("int").alias("prediction"))
+    if raw.isStreaming:  # rows are appended once, so the first of a report's copies counts
+        return scored.dropDuplicates(["ID"])
+    return scored.groupBy("ID").agg(F.min("prediction").alias("prediction"))
 
 
 def score_new_reports(spark: SparkSession, folder: str) -> DataFrame:
