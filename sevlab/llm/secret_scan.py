@@ -1,7 +1,7 @@
 """Secret scans: find keys, tokens and hard-to-guess passwords in texts.
 
-Fixed patterns find assignments, access keys and long hexadecimal runs.  Values in
-further credential contexts are judged by how many guesses they would take: the
+Fixed patterns find assignments, access keys and long hexadecimal runs.  All other
+values in credential contexts are judged by how many guesses they would take: the
 cheapest way to put them together from words, dates, repeats, keyboard walks and
 single characters.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = W.byte_table((0x30, 0x39), (0x61, 0x66))
 LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 
-# Other words that announce a credential; the value is judged by its guess cost.
+# What announces a credential, also at the end of a longer name such as DB_PASS or dbPass.  The value
+# is judged by its guess cost.  After "Bearer" alone it must not look like a word.
 CONTEXT = re.compile(
-    r"""(?i:\b(pwd|pass|passphrase|passcode|pin|credentials?|auth|bearer|private[_-]?key|access[_-]?key|signing[_-]?key))["']?\x20*[:=]\x20*["']?([^\s"'<>,;]+)""",
+    r"""(?:(?i:password|passwd|secret|token|api[_-]?key)"""
+    r"""|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pwd|pass|passphrase|passcode|pin|credentials?|auth|bearer|(?:private|access|signing|secret)[_-]?key))"""
+    r"""["']?\x20*[:=]\x20*["']?"""
+    r"""|(?i:authorization["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic|token)\x20+)?)"""
+    r"""|(?<![A-Za-z])(?i:bearer)\x20+(?=\S*(?:[0-9]|[a-z][A-Z]))""",
     re.ASCII,
 )
+# Up to the closing quote, or else up to white space, punctuation or the next parameter of an address.
+VALUE = re.compile(r"""(?<=")[^\s"]+(?=")|(?<=')[^\s']+(?=')|(?:[^\s"'<>,;&]|&(?![\w.-]+=))*[^\s"'<>,;&)\]}`]""", re.ASCII)
 SEPARATOR = re.compile("[:=]")
 
 # Common words in passwords, most frequent first.
@@ -84,11 +91,19 @@ def _spans(text: str, least_bits: float) -> list[tuple[int, int, int, str]]:
     found = []
     if SEPARATOR.search(text):
         found += [(m.start(), 0, m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
-        starts, ends = [x[0] for x in found], [x[2] for x in found]
-        for m in CONTEXT.finditer(text):
-            before = bisect_left(starts, m.end())  # assignments that start before this one ends
-            if (not before or ends[before - 1] <= m.start()) and guess_bits(m[2]) >= least_bits:
-                found.append((m.start(2), 3, m.end(2), "guess"))
+    starts, ends = [x[0] for x in found], [x[2] for x in found]
+    done = 0  # end of the last value that was found or lies in an assignment
+    for m in CONTEXT.finditer(text):
+        value = VALUE.match(text, m.end()) if m.end() >= done else None
+        if not value:
+            continue
+        before = bisect_right(starts, value.start())
+        covered = before and ends[before - 1] >= value.end()
+        if not covered and guess_bits(value[0]) >= least_bits:
+            found.append((value.start(), 3, value.end(), "guess"))
+            covered = True
+        if covered:
+            done = value.end()
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     return found
@@ -118,7 +133,7 @@ def _scan(batch: pa.RecordBatch, text: str, least_bits: float) -> list[pa.Array]
 def find_secrets(docs: DataFrame, least_bits: float = 40.0, text_column: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: kind, start and end (exclusive, in code points) of each find.
 
-    Kinds are assign, access, hex and guess: a value in another credential context that
-    takes at least 2 ** ``least_bits`` guesses.  Spans are sorted by start, then in this
+    Kinds are assign, access, hex and guess: a value in a credential context that no
+    assign span covers whole and that takes at least 2 ** ``least_bits`` guesses.  Spans are sorted by start, then in this
     order of kinds.  A null or empty text has none."""
     return W.add_columns(docs, lambda b: _scan(b, text_column, least_bits), "secrets array<struct<kind:string,start:bigint,end:bigint>>")

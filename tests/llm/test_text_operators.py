@@ -188,6 +188,28 @@ def test_secrets(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('password: "', '"'), ("SECRET=", ""), ("api-key: '", "'"), ("DB_PASS=", " x"), ("MYSQL_PWD=", "\n"), ("dbPass = ", ""), ("credentials: password: ", ""),
+        ("Authorization: Bearer ", '"'), ("sent as bearer ", ""), ("https://a.example/?token=", "&user=someone"), ("(passwd: ", ")"),
+    ],
+)
+def test_guessed_values_in_every_credential_context(before, after):
+    value = "x9$Kq!72vLp#Zt"  # made up for the test
+    assert secret_scan._spans(before + value + after, 40.0) == [(len(before), 3, len(before + value), "guess")]
+
+
+def test_values_beyond_an_assignment_and_plain_words():
+    # All credentials here are made up for the test.
+    spans = lambda text: [(kind, text[start:end]) for start, _, end, kind in secret_scan._spans(text, 40.0)]
+    assert spans("token=hunter2x$Kq!72vLp") == [("assign", "token=hunter2x"), ("guess", "hunter2x$Kq!72vLp")]
+    assert spans('password: "x9,Kq;72<vLp"') == [("guess", "x9,Kq;72<vLp")]
+    assert spans("(token: hunter2x)") == [("assign", "token: hunter2x")]
+    assert spans("The bearer acknowledges receipt. Compass: northeasterly") == []
+    assert len(spans("pin:" * 100_000)) == 1
+
+
 def test_guess_cost_prefers_cheap_segments():
     bits = secret_scan.guess_bits
     assert bits("password") < bits("p4ssw0rd") < bits("pqssxord")
