@@ -176,6 +176,30 @@ def test_url_rules_and_spread_distrust(spark):
     assert len(found) == 8
 
 
+def test_a_trace_of_distrust_blocks_no_host(spark):
+    pages = [
+        (1, "http://cdn.net/", ""), (2, "http://shop.com/", '<a class="x" href="http://cdn.net/">x</a>'), (3, "http://far.com/", '<a href="http://shop.com/">x</a>'),
+        (4, "http://farm.com/", '<a href="http://b1.net/">x</a><a href="http://b2.net/">x</a>'), (5, "http://b1.net/", ""), (6, "http://b2.net/", ""),
+    ]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), [url_filter.UrlRule("block", "net")])
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 4, 5, 6}
+
+
+def test_host_links_join_one_owner_only(spark):
+    hosts = ["a.co.uk", "b.github.io", "c.any.ck", "x.www.ck", "d.example.co.uk", "10.0.0.1", "e.co.uk:8080", "f.example.com:8080"]
+    sheet = '<link rel="stylesheet" href="//cdn.net/x.css"><a id=1 href=//friend.org/>x</a>'
+    pages = spark.createDataFrame([(h, "") for h in hosts] + [("site.com", sheet)], "host string, html string")
+    pairs = [("d.example.co.uk", "example.co.uk"), ("f.example.com:8080", "example.com:8080"), ("x.www.ck", "www.ck")]
+    assert {(r.a, r.b) for r in url_filter.host_links(pages).collect()} == {("site.com", "friend.org"), *pairs, *[(b, a) for a, b in pairs]}
+
+
+def test_trust_weighs_by_its_seeds(spark):
+    links = spark.createDataFrame([("good1", "x", 1), ("good2", "x", 1), ("good3", "x", 1), ("x", "bad", 1)], "a string, b string, weight bigint")
+    seeds = spark.createDataFrame([("good1", "trust"), ("good2", "trust"), ("good3", "trust"), ("bad", "distrust")], "host string, kind string")
+    x = url_filter.spread_trust(links, seeds).filter("host = 'x'").first()
+    assert x.trust == pytest.approx(3 * x.distrust)
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     texts = [
