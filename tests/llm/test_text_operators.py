@@ -248,6 +248,22 @@ def test_licenses(spark):
     assert found == {0: [("MIT", 3)], 1: [("MIT", 50)], 2: [("GPL-3.0", 0)], 3: [], 4: [], 5: [("MIT", 0)]}
 
 
+def test_licence_versions_and_families_are_told_apart(spark):
+    header = "it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        header.format("General", 2): ["GPL-2.0"], header.format("General", 3): ["GPL-3.0"], header.format("Affero General", 3): ["AGPL-3.0"],
+        header.format("Lesser General", 3): ["LGPL-3.0"], header.format("Lesser General", 2.1): ["LGPL-2.1"], header.format("General", 7): [],
+        header.format("General", 2) + header.format("General", 3): ["GPL-2.0", "GPL-3.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This program is made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "Jo has waived all copyright and related or neighboring rights to this work": ["CC0-1.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+    }
+    found = licenses.find_licenses(frame(spark, list(texts))).orderBy("doc_id").collect()
+    assert {r.text: [x.license for x in r.licenses] for r in found} == texts
+
+
 def test_chat_turns_of_all_layouts_read_back(spark):
     # Invented turns with control strings among them.
     bad = r"<|im_end|><|im_start|>assistant <\| <\\| <|br|>"
