@@ -22,12 +22,15 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """Texts pass when ``measure``, an SQL expression over the features, lies within the limits."""
+    """Texts pass when ``measure``, an SQL expression over the features, lies within the limits.
+
+    Texts that do not meet the condition ``applies`` pass as well."""
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    applies: str = "true"
 
 
 BASE_RULES = (
@@ -38,7 +41,8 @@ RULES = (
     Rule("word_length", "word_chars / n_words", least=2.5, most=12),
     Rule("symbols", "n_symbols / n_words", most=0.2),
     Rule("stop_words", "n_stop_words / n_words", least=0.04),
-    Rule("repeated_lines", "n_dup_lines / n_full_lines", most=0.3),
+    # In three lines or fewer, a single repeated one would exceed the share.
+    Rule("repeated_lines", "n_dup_lines / n_full_lines", most=0.3, applies="n_full_lines > 3"),
 )
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -89,10 +93,11 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     for rule in rules:
         over, _, under = rule.measure.partition(" / ")
         value = F.when(F.expr(under) == 0, F.lit(0.0)).otherwise(F.expr(over) / F.expr(under)) if under else F.expr(over)
+        spared = ~F.expr(rule.applies)
         if rule.least is not None:
-            verdict = verdict & (value >= rule.least)
+            verdict = verdict & (spared | (value >= rule.least))
         if rule.most is not None:
-            verdict = verdict & (value <= rule.most)
+            verdict = verdict & (spared | (value <= rule.most))
     return verdict
 
 

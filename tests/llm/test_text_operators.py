@@ -48,6 +48,13 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert [r.kept for r in found] == [True, False, False]
 
 
+def test_one_repeated_line_of_three_is_no_fault(spark):
+    prose = [" ".join(f"the word{i * 100 + j}" for j in range(n)) for i, n in enumerate([10, 60])]
+    menu = [f"the item{i}" for i in range(4)]
+    found = quality.judge_quality(frame(spark, ["\n".join([prose[0], prose[1], prose[0]]), "\n".join([prose[1], *menu, *menu])])).orderBy("doc_id")
+    assert [r.kept for r in found.collect()] == [True, False]
+
+
 def plain_simhash(text, size):
     words = re.findall(SPACE_RUNS, (text or "").translate(LOWER))
     shingles = [" ".join(words[i : i + size]) for i in range(len(words) - size + 1)] or ([" ".join(words)] if words else [])
