@@ -51,7 +51,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text features of each document and whether it passes the quality rules."""
-    return quality.judge_quality(_documents(spark, folder)).drop("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(documents).drop("text", "lang")
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:

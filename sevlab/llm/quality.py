@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that it was for on are as with he be at by this had not but from or have an they which "
     "der die das und ist in zu den von mit sich des auf für nicht ein eine dem im "
@@ -40,7 +41,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "word_chars / n_words", least=2.5, most=12),
     Rule("symbols", "n_symbols / n_words", most=0.2),
-    Rule("stop_words", "n_stop_words / n_words", least=0.04),
+    Rule("stop_words", "n_stop_words / n_words", least=0.04, applies="_has_stop_words"),
     # In three lines or fewer, a single repeated one would exceed the share.
     Rule("repeated_lines", "n_dup_lines / n_full_lines", most=0.3, applies="n_full_lines > 3"),
 )
@@ -101,14 +102,18 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     return verdict
 
 
-def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule, ...] = BASE_RULES, text_column: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule, ...] = BASE_RULES, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """``docs`` with the features of each text, ``base_failed`` and ``kept``.
 
     A text is kept if it passes the base rules and all others.  A null or empty
-    text has no words and fails.  New columns replace those of the same name;
+    text has no words and fails.  Stop words are known for English, German, French and
+    Spanish; texts that ``lang_column`` (a code such as en or en-GB) gives another
+    language need none.  Without that column or a code, all texts need them.  New columns replace those of the same name;
     every row is judged alone, so repeated rows get equal verdicts."""
     new = [*FEATURES, "base_failed", "kept"]
     others = [F.col(f"`{c}`") for c in docs.columns if c not in new]
     features = docs.select(*others, text_features(F.col(text_column)).alias("_features"))
     flat = features.select(*others, *[F.col(f"_features.{name}").alias(name) for name in FEATURES])
-    return flat.select("*", (~passes(base_rules)).alias("base_failed"), passes((*base_rules, *rules)).alias("kept"))
+    code = F.lower(F.regexp_extract(F.col(f"`{lang_column}`"), "^[A-Za-z]*", 0)) if lang_column in docs.columns and lang_column not in new else F.lit("")
+    flat = flat.withColumn("_has_stop_words", F.coalesce(code.isin("", *LANGUAGES), F.lit(True)))
+    return flat.select("*", (~passes(base_rules)).alias("base_failed"), passes((*base_rules, *rules)).alias("kept")).drop("_has_stop_words")

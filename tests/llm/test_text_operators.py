@@ -55,6 +55,12 @@ def test_one_repeated_line_of_three_is_no_fault(spark):
     assert [r.kept for r in found.collect()] == [True, False]
 
 
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    text = " ".join(f"слово{i}" for i in range(60))
+    rows = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(["ru", "el-GR", "en-GB", None])], "doc_id int, text string, lang string")
+    assert [r.kept for r in quality.judge_quality(rows).orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def plain_simhash(text, size):
     words = re.findall(SPACE_RUNS, (text or "").translate(LOWER))
     shingles = [" ".join(words[i : i + size]) for i in range(len(words) - size + 1)] or ([" ".join(words)] if words else [])
