@@ -6,10 +6,13 @@ digests of long results, so that runs can be compared cheaply.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevlab.llm import chat, decontaminate, licenses, line_dedup, passages, pieces, quality, secret_scan, simhash, url_filter
+from sevlab.llm import chat, decontaminate, licenses, line_dedup, passages, personal_data, pieces, quality, secret_scan, simhash, spelling, url_filter, vector_codes
+from sevlab.session import cut_lineage, join_lookup
 from sevlab.sources.tables import read_table
 
 HOST_RULES = [
@@ -105,3 +108,33 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in each document."""
     found = licenses.find_licenses(_documents(spark, folder))
     return found.select("doc_id", F.array_distinct("licenses.license").alias("names"), "licenses")
+
+
+def vectors_compressed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code, its squared error, and the error of all embeddings with its label."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(table)
+    coded = cut_lineage(coded.drop("embedding"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in codebooks for x in book.reshape(-1).tolist())
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return join_lookup(coded, by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the documents with the commoner spellings one edit away."""
+    words = spelling.count_words(_documents(spark, folder), slips=True)
+    return spelling.group_spellings(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the fixed patterns' finds, and all spans."""
+    found = personal_data.find_personal_data(_documents(spark, folder)).select("doc_id", F.col("personal_spans").alias("all"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("all", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    fixed = F.filter("all", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id", *[count(kind.name) for kind in personal_data.KINDS], _digest(written(fixed)).alias("base_sha256"), written(F.col("all")).alias("spans")
+    )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Texts are worked on in groups of about this many bytes, so memory does not grow with a batch.
 CHUNK_BYTES = 2 << 20
@@ -41,15 +41,19 @@ def add_columns(df: DataFrame, work: Callable[[pa.RecordBatch], list], columns:
     ``columns`` names them as a schema string, in the order of the arrays that
     ``work`` returns.  They take the place of columns of the same name; those in
     ``drop`` are left out and all others pass through."""
-    new = StructType.fromDDL(columns)
-    kept = [f for f in df.schema if f.name not in {*new.names, *drop}]
+    new, names = StructType.fromDDL(columns), df.columns
+    kept = [i for i, name in enumerate(names) if name not in {*new.names, *drop}]
+    # Columns travel under plain names, since mapInArrow takes a dot for a nested field.
+    plain = [f"c{i}" for i in range(len(names) + len(new))]
+    fields = [df.schema[i] for i in kept] + [*new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [batch.column(f.name) for f in kept] + work(batch)
-            yield pa.RecordBatch.from_arrays(arrays, [f.name for f in kept] + new.names)
+            arrays = [batch.column(i) for i in kept] + work(pa.RecordBatch.from_arrays(batch.columns, names))
+            yield pa.RecordBatch.from_arrays(arrays, plain[: len(arrays)])
 
-    return df.mapInArrow(run, StructType([*kept, *new]))
+    schema = StructType([StructField(name, f.dataType, f.nullable) for name, f in zip(plain, fields)])
+    return df.toDF(*plain[: len(names)]).mapInArrow(run, schema).toDF(*[f.name for f in fields])
 
 
 class Words(NamedTuple):
