@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevlab.llm import decontaminate, line_dedup, pieces, quality, simhash
-from sevlab.session import scratch_path
+from sevlab.session import delete_made, passing_tables, scratch_path
 from sevlab.sources.tables import read_table
 
 
@@ -48,10 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the folder's documents; what a stage leaves is deleted once the next one has read it."""
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
+        with passing_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            delete_made(spark, before)
+        before = path
     return docs

@@ -90,17 +90,18 @@ def format_turns(turns: DataFrame, id_column: str = "conv_id", trained_role: str
     in code points with the end exclusive.
 
     Turns are ordered by number, then role and text; those without a number come first,
-    and repeated turns stay.  Rows without an id form one conversation."""
+    and repeated turns stay.  Rows without an id are conversations of one turn; equal ones are merged into one."""
     ident = F.col(f"`{id_column}`")
+    alone = F.when(ident.isNull(), F.xxhash64("turn", "role", "text"))
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(LINE_BREAK))
     pieces = turns.select(
-        ident, "turn", "role", "text", F.concat(F.lit(START), role, F.lit("\n")).alias("head"), escape(F.col("text")).alias("body")
+        ident, alone.alias("alone"), "turn", "role", "text", F.concat(F.lit(START), role, F.lit("\n")).alias("head"), escape(F.col("text")).alias("body")
     ).withColumn("size", F.length("head") + F.length("body") + len(END) + 1)
-    order = Window.partitionBy(ident).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy(ident, "alone").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = pieces.withColumn("stop", F.sum("size").over(order) - len(END) - 1)
     span = F.when(F.col("role") == trained_role, F.struct((F.col("stop") - F.length("body")).alias("start"), F.col("stop").alias("end")))
     part = F.struct("stop", F.concat("head", "body", F.lit(f"{END}\n")).alias("part"), span.alias("span"))
-    whole = placed.groupBy(ident).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    whole = placed.groupBy(ident, "alone").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return whole.select(
         ident, F.array_join("parts.part", "").alias("formatted"), F.filter("parts.span", lambda s: s.isNotNull()).alias("loss_spans")
     )

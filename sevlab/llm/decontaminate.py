@@ -157,7 +157,7 @@ def find_contamination(
     The benchmark is read in blocks of bounded size, each sent to the tasks in turn;
     the texts are never shuffled."""
     new = ["n_words", "hit_spans", "item_ids", "n_hit", "contaminated"]
-    marked = docs.drop(*new).withColumns(
+    marked = docs.select(*[W.column(c) for c in docs.columns if c not in new]).withColumns(
         {"hit_spans": F.array().cast("array<struct<start:bigint,end:bigint>>"), "item_ids": F.array().cast("array<bigint>")}
     )
     for block in _blocks(benchmark, item_id, item_text):

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from sevlab.llm import words as W
 from sevlab.session import cut_lineage
 
+# Longest list of shared lines that goes to every task: 8 MB of hashes.
+SENT = 1 << 20
+
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all lines, the first line of each text, and each line's key (0: no text)."""
@@ -42,14 +45,15 @@ def _distinct_keys(batch: pa.RecordBatch, text: str) -> list[pa.Array]:
     return [W.join_chunks(parts, pa.list_(pa.int64()))]
 
 
-def _without_lines(batch: pa.RecordBatch, text: str, shared: str) -> list[pa.Array]:
+def _without_lines(batch: pa.RecordBatch, text: str, shared: np.ndarray | str) -> list[pa.Array]:
+    """``shared``: all lines that go, or the column that lists those of each text."""
     texts, counts, dropped = [], [], []
-    lists = batch.column(shared)
     for at, data, offsets in W.text_chunks(batch.column(text)):
         starts, ends, first, keys = _lines(data, offsets)
-        mine = lists.slice(at, len(offsets) - 1)
-        # Every listed key is over the threshold, so it goes from all documents of the group.
-        drop = np.isin(keys, mine.flatten().to_numpy(zero_copy_only=False))
+        gone = shared
+        if isinstance(shared, str):  # every listed line is shared, so it may go from all texts of the group
+            gone = batch.column(shared).slice(at, len(offsets) - 1).flatten().to_numpy(zero_copy_only=False)
+        drop = np.isin(keys, gone)
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         stay = np.flatnonzero(~drop)
         more = np.concatenate([owner[stay][1:] == owner[stay][:-1], [False]])[: len(stay)]
@@ -70,16 +74,23 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, id_column: str =
     with the same id, and all rows without one, count as one document.
 
     Only hashes are counted, and first by (line, document), so a line that a
-    third of all documents share is spread over all tasks.
-    """
-    ident = F.col(id_column)
-    keys = W.add_columns(docs.select(ident.alias("id"), F.col(text_column).alias("text")), lambda b: _distinct_keys(b, "text"), "keys array<bigint>", ("text",))
-    lines = keys.select("id", F.explode("keys").alias("key")).distinct()
-    shared = cut_lineage(lines.groupBy("key").count().filter(F.col("count") >= min_documents).select("key"), "shared-lines")
-    hits = keys.select("id", F.explode("keys").alias("key")).join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("_shared"))
-    marked = docs.join(hits.withColumnRenamed("id", "_id"), ident.eqNullSafe(F.col("_id")), "left").withColumn(
-        "_shared", F.coalesce("_shared", F.array().cast("array<bigint>"))
-    )
-    return W.add_columns(
-        marked, lambda b: _without_lines(b, text_column, "_shared"), f"`{text_column}` string, n_lines bigint, n_dropped bigint", ("_id", "_shared")
-    ).select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    third of all documents share is spread over all tasks.  Up to ``SENT`` shared
+    lines are sent to all tasks, and texts stay where they are; a longer list is joined
+    to the texts that hold its lines."""
+    text = W.column(text_column)
+    slim = docs.select(W.column(id_column).alias("id"), W.text_key(text).alias("key"), text.alias("text"))
+    keys = W.add_columns(slim, lambda b: _distinct_keys(b, "text"), "lines array<bigint>", ("text",))
+    counted = keys.select("id", F.explode("lines").alias("line")).distinct().groupBy("line").count()
+    shared = cut_lineage(counted.filter(F.col("count") >= min_documents).select("line"), "shared-lines")
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    new = f"`{text_column}` string, n_lines bigint, n_dropped bigint"
+    if shared.count() <= SENT:
+        gone = np.array([row.line for row in shared.collect()], np.int64)
+        return W.add_columns(docs, lambda b: _without_lines(b, text_column, gone), new).select(*map(W.column, kept), "n_lines", "n_dropped")
+
+    held = keys.select("key", F.explode("lines").alias("line")).distinct().join(shared, "line").groupBy("key").agg(F.collect_list("line").alias("lines"))
+    of, name = W.new_name(docs, "shared_key"), W.new_name(docs, "shared")
+    held = held.select(F.col("key").alias(of), F.col("lines").alias(name))
+    marked = docs.join(held, W.text_key(text) == F.col(of), "left")
+    out = W.add_columns(marked, lambda b: _without_lines(b, text_column, name), new, (name, of))
+    return out.select(*map(W.column, kept), "n_lines", "n_dropped")

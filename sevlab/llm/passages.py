@@ -111,12 +111,12 @@ def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(masks, pa.int64())], ["content", "mask"])
 
 
-def _without_marked(batch: pa.RecordBatch, text: str, window: int) -> list[pa.Array]:
-    """Leaves out the words of the windows that ``_marks`` names, by run and a bit for each window."""
+def _without_marked(batch: pa.RecordBatch, text: str, marked: str, window: int) -> list[pa.Array]:
+    """Leaves out the words of the windows that column ``marked`` names, by run and a bit for each window."""
     texts, totals, removed = [], [], []
     for at, data, offsets in W.text_chunks(batch.column(text)):
         words = W.find_words(data, offsets)
-        marks = batch.column("_marks").slice(at, len(offsets) - 1)
+        marks = batch.column(marked).slice(at, len(offsets) - 1)
         kept = words
         if len(marks.flatten()):
             begin, sizes, _, contents, _ = _runs(words, window)
@@ -139,15 +139,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     Words are runs of anything but white space, compared as they are, and the text
     becomes its kept words with one space between them.  Adds ``n_words`` (before) and
     ``n_removed``, in place of columns of these names.  A null text has no words.
-    Documents without an id come first; rows with the same id and text are one
-    document, so they lose the same words.
+    Documents without an id come first, in the order of their texts' hashes; rows with the
+    same id and text are one document, so they lose the same words.
 
     Only passages whose anchor occurs more than once are looked at further, and equal
     passages are merged before they meet, so much-copied texts stay cheap."""
     if not 2 <= window <= 60:
         raise ValueError("window must be 2 to 60 words")
-    ident = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
-    texts = docs.select(ident.alias("id"), F.col(text_column).alias("text"))
+    text = W.column(text_column)
+    # Numbers below any id that is in use.
+    nameless = F.call_function("shiftrightunsigned", F.xxhash64(text), F.lit(2)) + F.lit(-(1 << 63))
+    ident = F.coalesce(W.column(id_column).cast("bigint"), nameless)
+    texts = docs.select(ident.alias("id"), text.alias("text"))
     found = texts.mapInArrow(lambda b: _find_runs(b, window), "id bigint, start bigint, anchor bigint, content bigint")
     shared = cut_lineage(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
     runs = cut_lineage(found.join(shared, "anchor"), "runs")
@@ -164,10 +167,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
 
     repeats = distinct.join(masks, "content", "left").filter("copies > 1 or mask <> 0").select("content", "first", F.coalesce("mask", F.lit(0)).alias("mask"))
     marked = runs.join(cut_lineage(repeats, "repeats"), "content").withColumn("mask", F.when(place == F.col("first"), F.col("mask")).otherwise(-1))
-    marks = marked.filter("mask <> 0").groupBy("id").agg(F.collect_set(F.struct("start", "content", "mask")).alias("_marks"))
-    joined = docs.join(marks.withColumnRenamed("id", "_id"), ident == F.col("_id"), "left").withColumn(
-        "_marks", F.coalesce("_marks", F.array().cast("array<struct<start:bigint,content:bigint,mask:bigint>>"))
+    marks = marked.filter("mask <> 0").groupBy("id").agg(F.collect_set(F.struct("start", "content", "mask")).alias("marks"))
+    name = W.new_name(docs, "marks")
+    of = W.new_name(docs, "marks_id")
+    marks = marks.select(F.col("id").alias(of), F.col("marks").alias(name))
+    joined = docs.join(marks, ident == F.col(of), "left").withColumn(
+        name, F.coalesce(name, F.array().cast("array<struct<start:bigint,content:bigint,mask:bigint>>"))
     )
-    return W.add_columns(
-        joined, lambda b: _without_marked(b, text_column, window), f"`{text_column}` string, n_words bigint, n_removed bigint", ("_id", "_marks")
-    ).select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
+    new = f"`{text_column}` string, n_words bigint, n_removed bigint"
+    out = W.add_columns(joined, lambda b: _without_marked(b, text_column, name, window), new, (name, of))
+    return out.select(*[W.column(c) for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")

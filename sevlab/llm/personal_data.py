@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sevlab.llm import words as W
 from sevlab.session import BROADCAST_ROW_LIMIT, cut_lineage, join_lookup
 
 
@@ -128,11 +129,6 @@ def _hidden(kind: Kind) -> Callable[[Column], Column]:
     return lambda text: F.when(text.rlike(kind.hint), _replaced(text, F.lit(kind.pattern), put)).otherwise(text)
 
 
-def _text_key(text: Column) -> Column:
-    """Stands for the text itself, so that rows need no unique id."""
-    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
-
-
 def revealing_words(texts: DataFrame, remove_bits: float = 1.0, generalise_bits: float = 3.0, least_contexts: int = 3) -> DataFrame:
     """For each text of ``texts`` (``text``) that has any: ``key`` and its ``words`` (``word``, ``remove``) that disclose an entity in it.
 
@@ -141,7 +137,7 @@ def revealing_words(texts: DataFrame, remove_bits: float = 1.0, generalise_bits:
     to within ``generalise_bits``; to within ``remove_bits``, ``remove`` is true."""
     empty = F.array().cast("array<struct<entity:bigint,context:string,valid:boolean>>")
     found = F.concat(*[F.when(F.col("text").rlike(k.hint), _around(F.col("text"), k)).otherwise(empty) for k in KINDS])
-    mentions = cut_lineage(texts.select(_text_key(F.col("text")).alias("key"), F.explode(found).alias("m")).select("key", "m.entity", "m.context"), "mentions")
+    mentions = cut_lineage(texts.select(W.text_key(F.col("text")).alias("key"), F.explode(found).alias("m")).select("key", "m.entity", "m.context"), "mentions")
     words = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("word")
     # Copies of one context are merged first, so a much-copied passage is no evidence.
     contexts = mentions.groupBy("entity", "context").agg(F.count("*").alias("n")).select("entity", "n", words)
@@ -169,12 +165,13 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", remove_bits:
     other spans.  In ``safe_text`` found data is replaced by its kind in brackets, removed terms are gone, and
     generalised ones are replaced by NUMBER, NAME (capitalised) or WORD in brackets.  A null text counts as empty.
     Rows with equal texts get equal results; ids are not needed."""
-    value = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    value = F.coalesce(W.column(text_column), F.lit(""))
     terms = cut_lineage(revealing_words(docs.select(value.alias("text")), remove_bits, generalise_bits, least_contexts), "terms-by-text")
     total = terms.agg(F.sum(F.size("words"))).first()[0] or 0
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), value.alias("text"))
+    others, back = W.under_plain_names([c for c in docs.columns if c not in ("personal_spans", "safe_text")])
+    row = docs.select(*others, value.alias("text"))
     if total:
-        row = join_lookup(row.withColumn("key", _text_key(F.col("text"))), terms, ["key"], lookup_rows=total)
+        row = join_lookup(row.withColumn("key", W.text_key(F.col("text"))), terms, ["key"], lookup_rows=total)
     else:
         row = row.withColumn("words", F.lit(None).cast("array<struct<word:string,remove:boolean>>"))
 
@@ -195,6 +192,4 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", remove_bits:
     without = lambda t: _replaced(_replaced(t, pattern(True), lambda v: F.lit("")), pattern(False), broader)
     safe = F.when(F.col("words").isNotNull(), _let(safe, without)).otherwise(safe)
 
-    found = row.select("row", F.concat(*spans).alias("personal_spans"), safe.alias("safe_text"))
-    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("personal_spans", "safe_text")]
-    return found.select(*kept, "personal_spans", "safe_text")
+    return row.select("*", F.concat(*spans).alias("personal_spans"), safe.alias("safe_text")).select(*back, "personal_spans", "safe_text")

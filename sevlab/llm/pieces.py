@@ -211,8 +211,9 @@ def encode_texts(docs: DataFrame, model: bytes, seed: int = 0, key_column: str =
 
     Draws depend on ``seed``, the row's key and the word's place, so rows with equal
     keys and texts get equal pieces.  A null or empty text has none."""
-    seeded = docs.withColumn("_seed", F.xxhash64(F.lit(seed), F.col(key_column)))
-    return W.add_columns(seeded, lambda b: _encode(b, text_column, "_seed", model), "pieces array<int>", ("_seed",))
+    name = W.new_name(docs, "seed")
+    seeded = docs.withColumn(name, F.xxhash64(F.lit(seed), W.column(key_column)))
+    return W.add_columns(seeded, lambda b: _encode(b, text_column, name, model), "pieces array<int>", (name,))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, pieces_column: str = "pieces", text_column: str = "text") -> DataFrame:

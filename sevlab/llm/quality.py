@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sevlab.llm import words as W
+
 # Frequent function words of these languages: English, German, French and Spanish.
 LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
@@ -111,9 +113,10 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules:
     language need none.  Without that column or a code, all texts need them.  New columns replace those of the same name;
     every row is judged alone, so repeated rows get equal verdicts."""
     new = [*FEATURES, "base_failed", "kept"]
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in new]
-    features = docs.select(*others, text_features(F.col(text_column)).alias("_features"))
-    flat = features.select(*others, *[F.col(f"_features.{name}").alias(name) for name in FEATURES])
-    code = F.lower(F.regexp_extract(F.col(f"`{lang_column}`"), "^[A-Za-z]*", 0)) if lang_column in docs.columns and lang_column not in new else F.lit("")
-    flat = flat.withColumn("_has_stop_words", F.coalesce(code.isin("", *LANGUAGES), F.lit(True)))
-    return flat.select("*", (~passes(base_rules)).alias("base_failed"), passes((*base_rules, *rules)).alias("kept")).drop("_has_stop_words")
+    others, back = W.under_plain_names([c for c in docs.columns if c not in new])
+    code = F.lower(F.regexp_extract(W.column(lang_column), "^[A-Za-z]*", 0)) if lang_column in docs.columns and lang_column not in new else F.lit("")
+    known = F.coalesce(code.isin("", *LANGUAGES), F.lit(True))
+    features = docs.select(*others, text_features(W.column(text_column)).alias("features"), known.alias("_has_stop_words"))
+    flat = features.select("*", *[F.col(f"features.{name}").alias(name) for name in FEATURES])
+    judged = flat.select("*", (~passes(base_rules)).alias("base_failed"), passes((*base_rules, *rules)).alias("kept"))
+    return judged.select(*back, *new)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sevlab.llm import words as W
 from sevlab.llm.components import connected_components
-from sevlab.session import cut_lineage
+from sevlab.session import cut_lineage, join_lookup
 
 SEGMENTS = 8
 BITS = 64 // SEGMENTS
@@ -150,9 +150,16 @@ def group_fingerprints(marked: DataFrame, max_bits: int = 2, id_column: str = "d
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of repeated rows one stays, and a group without ids keeps one row too."""
-    marked = cut_lineage(add_fingerprints(docs, shingle, text_column).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
-    ident = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), "_row")
-    rooted = _rooted(marked.groupBy("simhash").agg(F.min(ident).alias("first")), max_bits)
-    winners = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
-    return marked.join(cut_lineage(winners, "winners"), "_row", "left_semi").select(docs.columns)
+    Of repeated rows one stays, and a group without ids keeps one row too.  Texts are not
+    shuffled unless more than ``BROADCAST_ROW_LIMIT`` rows go."""
+    row, mark = W.new_name(docs, "row"), W.new_name(docs, "simhash")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    marked = cut_lineage(W.add_columns(numbered, lambda b: _fingerprints(b, text_column, shingle), f"{mark} bigint"), "fingerprints")
+    ident = F.struct(W.column(id_column).isNull().alias("none"), W.column(id_column).alias("id"), F.col(row).alias("row"))
+    slim = marked.select(F.col(mark).alias("simhash"), ident.alias("ident"))
+    rooted = _rooted(slim.groupBy("simhash").agg(F.min("ident").alias("first"), F.count("*").alias("rows")), max_bits)
+    winners = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    # Only groups of more than one row are looked at again.
+    crowds = cut_lineage(rooted.join(winners.filter("rows > 1").select("root", F.col("first.row").alias("stays")), "root").select("simhash", "stays"), "crowds")
+    gone = cut_lineage(join_lookup(slim, crowds, ["simhash"], "inner").filter("ident.row <> stays").select(F.col("ident.row").alias(row)), "rows-that-go")
+    return join_lookup(marked, gone, [row], "left_anti").select(*map(W.column, docs.columns))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sevlab.llm import words as W
 from sevlab.session import cut_lineage, join_lookup
 
 LETTERS = re.compile("[a-zÀ-ÿ]+")
@@ -78,7 +79,7 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, s
     Words are runs of A to Z and U+00C0 to U+00FF; only A to Z are lower-cased.  ``slips`` leaves a
     letter out of about every 97th word, chosen by a checksum of document and word: misspellings in
     known places, to measure with.  Null texts have no words."""
-    columns = docs.select(F.col(f"`{id_column}`").cast("bigint"), F.col(f"`{text_column}`"))
+    columns = docs.select(W.column(id_column).cast("bigint"), W.column(text_column))
     counts = columns.mapInArrow(lambda b: _count_words(b, least_letters, slips), "word string, n bigint")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 

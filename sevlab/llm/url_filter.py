@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sevlab.llm import words as W
 from sevlab.session import cut_lineage
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,19 +115,20 @@ def judge_urls(
     a seed passes on less.  Hosts that neither reaches, and pages without a host, are allowed.  New columns replace those
     of the same name; repeated rows get equal verdicts."""
     new = ["host", "path", "rule", "verdict"]
-    located = pages.withColumns({"_host": url_host(F.col(url_column)), "_path": url_path(F.col(url_column))}).drop("host", "path")
-    located = located.withColumnsRenamed({"_host": "host", "_path": "path"}).withColumn("_found", _first_rule(rules))
+    others, back = W.under_plain_names([c for c in pages.columns if c not in new])
+    url, html = W.column(url_column), W.column(html_column)
+    located = pages.select(*others, html.alias("html"), url_host(url).alias("host"), url_path(url).alias("path")).withColumn("_found", _first_rule(rules))
     counts = cut_lineage(
         located.filter("host <> ''").groupBy("host").agg(F.count_if(F.col("_found.verdict") == "allow").alias("good"), F.count_if(F.col("_found.verdict") == "block").alias("bad"), F.count("*").alias("n")),
         "host-counts",
     )
     votes = counts.select("host", F.when((F.col("good") > F.col("bad")), "trust").when(F.col("bad") * 2 > F.col("n"), "distrust").alias("kind")).filter("kind is not null")
-    scores = spread_trust(host_links(located, html_column), votes)
+    scores = spread_trust(host_links(located, "html"), votes)
     doubted = (F.col("distrust") >= least_distrust) & (F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust")))
     blocked = scores.filter(doubted).select("host", F.lit("block").alias("_spread"))
     blocked = cut_lineage(blocked.join(counts.select("host"), "host", "left_semi"), "blocked-hosts")
     judged = located.join(blocked, "host", "left")
     return judged.select(
-        *[F.col(f"`{c}`") for c in pages.columns if c not in new], "host", "path", F.col("_found.rule").alias("rule"),
+        *back, "host", "path", F.col("_found.rule").alias("rule"),
         F.coalesce(F.col("_found.verdict"), F.col("_spread"), F.lit("allow")).alias("verdict"),
     )

@@ -171,9 +171,9 @@ def compress_vectors(
     another length than the one with the smallest id.  Rows without an id are coded, but come last as
     first entries.  Columns named ``codes`` or ``error`` are replaced.  An empty table gives no rows and empty
     codebooks.  Vectors are never shuffled; only each task's sums are."""
-    vector = F.col(f"`{vector_column}`")
+    vector = W.column(vector_column)
     usable = table.filter(_usable(vector))
-    ident = F.col(f"`{id_column}`")
+    ident = W.column(id_column)
     smallest = lambda rows: [r.v for r in rows.select(vector.alias("v")).orderBy(ident.asc_nulls_last(), vector).limit(entries).collect()]
     first = smallest(usable)
     length = len(first[0]) if first else parts

@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Texts are worked on in groups of about this many bytes, so memory does not grow with a batch.
@@ -35,6 +36,29 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def under_plain_names(names: list[str]) -> tuple[list[Column], list[Column]]:
+    """These columns as c0, c1, ..., so that no other column clashes with them, and their way back."""
+    return [column(c).alias(f"c{i}") for i, c in enumerate(names)], [F.col(f"c{i}").alias(c) for i, c in enumerate(names)]
+
+
+def text_key(text: Column) -> Column:
+    """Stands for the text itself, so that rows can be found again without a unique id."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
+
+
 def add_columns(df: DataFrame, work: Callable[[pa.RecordBatch], list], columns: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that ``work`` makes from its Arrow batches.
 

@@ -28,8 +28,6 @@ def checkpoint_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if base.startswith("file:"):
-        base = base[len("file:") :]
     return base.rstrip("/")
 
 
@@ -53,8 +51,13 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.reset(token)
         for path in made:
-            place = spark._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+            delete_made(spark, path)
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that came from ``scratch_path`` in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def lasting_path(spark: SparkSession, setting: str, *parts: str) -> str:

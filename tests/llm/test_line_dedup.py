@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from sevlab.llm import line_dedup
 from sevlab.llm.line_dedup import drop_shared_lines
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -34,6 +35,13 @@ def test_matches_a_plain_count_over_random_documents(spark):
         assert found(spark, rows, least) == expected(rows, least)
 
 
+def test_a_list_too_long_to_send_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SENT", 0)
+    rows = [(1, "a\nb"), (2, "A\nc"), (None, "a"), (None, "b\n\nd"), (3, None), (4, "a\nb"), (4, "a\nb")]
+    for least in (2, 3):
+        assert found(spark, rows, least) == expected(rows, least)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a\n"), (3, "a\n"), (None, "a"), (None, "A\n\nb"), (4, "\n\n"), (5, "b\na")]
     assert found(spark, rows, 3) == expected(rows, 3)
