@@ -33,7 +33,9 @@ COUNTED = 1 << 19
 # The tops of the trees are fitted to so many words, chosen by hash.
 FITTED = 1 << 16
 # Words in a cell of the top of a tree, about, and vectors in a leaf of the trees within it.
-CELL, LEAF = 4096, 128
+CELL, LEAF = 32768, 64
+# Roles of a word in a cell: held there, or seeking near words there, in its own cell or another.
+MEMBER, HOME, AWAY = 0, 1, 2
 # Letters of the pairs that are verified at once.
 PAIR_BYTES = 1 << 22
 
@@ -118,23 +120,24 @@ def grow(vectors: np.ndarray, members: np.ndarray, size: int, leaf: Callable[[np
 
 def reach(node: object, vectors: np.ndarray, radius: int) -> Iterator[tuple[object, np.ndarray]]:
     """Each leaf of the tree with the numbers of the ``vectors`` whose distance (L1) to its box is at most ``radius``."""
-    # Of each letter the box is known only between the cuts passed on the way, as far as it lies from the vector.
+    everywhere = (0, 1 << 30)
+    by_axis = np.asfortranarray(vectors)
     todo = [(node, np.arange(len(vectors)), np.zeros(len(vectors), np.int32), {})]
     while todo:
-        node, rows, far, gaps = todo.pop()
+        node, rows, far, box = todo.pop()
         if not len(rows):
             continue
         if not isinstance(node, Split):
             yield node, rows
             continue
-        value = vectors[rows, node.axis]
-        for child, gap in ((node.below, value - node.limit), (node.above, node.limit + 1 - value)):
-            before = gaps.get(node.axis, 0)
-            now = np.maximum(np.maximum(gap, 0), before)
-            total = far + now - before
-            near = total <= radius
-            kept = {axis: g[near] for axis, g in gaps.items()} | {node.axis: now[near]}
-            todo.append((child, rows[near], total[near], kept))
+        value = by_axis[:, node.axis][rows]
+        low, high = box.get(node.axis, everywhere)
+        if node.axis in box:
+            far = far - np.maximum(np.maximum(low - value, value - high), 0)
+        for child, side in ((node.below, (low, node.limit)), (node.above, (node.limit + 1, high))):
+            total = far + np.maximum(np.maximum(side[0] - value, value - side[1]), 0)
+            near = np.flatnonzero(total <= radius)
+            todo.append((child, rows[near], total[near], box | {node.axis: side}))
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -149,78 +152,87 @@ def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
 def _deal(batches: Iterator[pa.RecordBatch], tops: dict[int, object], cells: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Each word once as a member of its own cell, and as a seeker in all cells that may hold near words of its length or one more.
 
-    ``cells`` names crowded cells and into how many their members are dealt; seekers go to each."""
+    Of two cells of one length, only the words of the first seek in the other.  ``cells`` names crowded
+    cells and into how many their members are dealt; seekers go to each."""
     for batch in batches:
         words = np.array(batch.column("word").to_pylist(), object)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for length in np.unique(lengths):
             mine = words[lengths == length]
             vectors = letter_counts(mine.tolist())
-            for longer in (0, 1):
-                if length + longer not in tops:
-                    continue
-                for cell, rows in reach(tops[length + longer], vectors, 2 - longer):
-                    shares = cells.get(cell, 1)
-                    for share in range(shares):
-                        yield _dealt(cell, share, True, mine[rows])
+            home = np.zeros(len(mine), np.int64)
             for cell, rows in reach(tops[length], vectors, 0):
+                home[rows] = cell
                 share = np.fromiter((zlib.crc32(w.encode()) for w in mine[rows]), np.int64, len(rows)) % cells.get(cell, 1)
                 for one in np.unique(share):
-                    yield _dealt(cell, one, False, mine[rows][share == one])
+                    yield _dealt(cell, one, MEMBER, mine[rows][share == one])
+            for longer in (0, 1):
+                for cell, rows in reach(tops[length + longer], vectors, 2 - longer) if length + longer in tops else ():
+                    for role, some in ((HOME, home[rows] == cell), (AWAY, (home[rows] < cell) | (longer == 1))):
+                        for share in range(cells.get(cell, 1) if some.any() else 0):
+                            yield _dealt(cell, share, role, mine[rows[some]])
 
 
-def _dealt(cell: int, share: int, seeks: bool, words: np.ndarray) -> pa.RecordBatch:
-    n = len(words)
-    columns = [pa.array(np.full(n, cell, np.int64)), pa.array(np.full(n, share, np.int32)), pa.array(np.full(n, seeks)), pa.array(words, pa.string())]
-    return pa.RecordBatch.from_arrays(columns, ["cell", "share", "seeks", "word"])
+def _dealt(cell: int, share: int, role: int, words: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(np.full(len(words), x, kind)) for x, kind in ((cell, np.int64), (share, np.int32), (role, np.int32))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.string())], ["cell", "share", "role", "word"])
 
 
 def _letters(words: list[str], length: int) -> np.ndarray:
     return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), length)
 
 
-def _near_pairs(seekers: list[str], members: list[str], tree: object, counts: np.ndarray) -> Iterator[tuple[str, str]]:
-    """Pairs of a seeker and a member one edit apart; of words of one length only the pair in order."""
-    size = len(members[0])
-    theirs = _letters(members, size)
-    for longer in (0, 1):
-        mine = [w for w in seekers if len(w) == size - longer]
-        letters, vectors = _letters(mine, size - longer), letter_counts(mine)
-        for leaf, rows in reach(tree, vectors, 2 - longer):
-            # Counts that differ by one in each of so many places, and nowhere else, have this squared distance.
-            a, b = vectors[rows].astype(np.float32), counts[leaf].astype(np.float32)
-            apart = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
-            i, j = np.nonzero(apart == 2 - longer)
-            step = max(1, PAIR_BYTES // size)
-            for at in range(0, len(i), step):
-                one, other = rows[i[at : at + step]], leaf[j[at : at + step]]
-                good = one_edit(letters[one], theirs[other])
-                for x, y in zip(one[good].tolist(), other[good].tolist(), strict=True):
-                    if longer or mine[x] < members[y]:
-                        yield mine[x], members[y]
+class Cell:
+    """Words of one length in a k-d tree over their letter counts."""
+
+    def __init__(self, words: list[str]) -> None:
+        self.words, self.size = words, len(words[0])
+        self.letters = _letters(words, self.size)
+        counts = letter_counts(words)
+        self.used = np.flatnonzero(counts.any(axis=0))
+        squares = (counts * counts).sum(axis=1)
+        # Times a seeker's row this gives the squared distance, turned negative.
+        rows = np.column_stack([2 * counts[:, self.used], -squares, np.full(len(words), -1)]).astype(np.float32)
+        self.tree = grow(counts, np.arange(len(words)), LEAF, lambda members: (members, rows[members].T.copy()))
+
+    def near(self, seekers: list[str], home: bool) -> Iterator[tuple[str, str]]:
+        """Pairs of a seeker and a word of the cell one edit apart; where this cell is the seekers' ``home``, only those in order."""
+        for longer in (0, 1):
+            mine = [w for w in seekers if len(w) == self.size - longer]
+            letters, counts = _letters(mine, self.size - longer), letter_counts(mine)
+            rows = np.column_stack([counts[:, self.used], np.ones(len(mine)), (counts * counts).sum(axis=1)]).astype(np.float32)
+            for (leaf, columns), found in reach(self.tree, counts, 2 - longer):
+                # Counts that differ by one in each of so many places, and nowhere else, have this squared distance.
+                pairs = np.flatnonzero(rows[found] @ columns == longer - 2)
+                step = max(1, PAIR_BYTES // self.size)
+                for at in range(0, len(pairs), step):
+                    i, j = np.divmod(pairs[at : at + step], len(leaf))
+                    one, other = found[i], leaf[j]
+                    good = one_edit(letters[one], self.letters[other])
+                    for x, y in zip(one[good].tolist(), other[good].tolist(), strict=True):
+                        if not home or mine[x] < self.words[y]:
+                            yield mine[x], self.words[y]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by cell and share, members first; seekers are taken a batch at a time."""
-    place, members, tree, counts = None, [], None, None
+    place, members, cell = None, [], None
     for batch in batches:
-        cells, shares, seeks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "share", "seeks"))
+        cells, shares, roles = (batch.column(c).to_numpy() for c in ("cell", "share", "role"))
         words = batch.column("word").to_pylist()
-        cuts = np.flatnonzero((np.diff(cells) != 0) | (np.diff(shares) != 0) | (np.diff(seeks.astype(np.int8)) != 0)) + 1
+        cuts = np.flatnonzero((np.diff(cells) != 0) | (np.diff(shares) != 0) | (np.diff(roles) != 0)) + 1
         pairs: list[tuple[str, str]] = []
         for start, end in zip([0, *cuts], [*cuts, len(words)], strict=True):
             if start == end:
                 continue
             here = cells[start], shares[start]
             if here != place:
-                place, members, tree = here, [], None
-            if not seeks[start]:
+                place, members, cell = here, [], None
+            if roles[start] == MEMBER:
                 members += words[start:end]
             elif members:
-                if tree is None:
-                    counts = letter_counts(members)
-                    tree = grow(counts, np.arange(len(members)), LEAF, lambda m: m)
-                pairs += _near_pairs(words[start:end], members, tree, counts)
+                cell = cell or Cell(members)
+                pairs += cell.near(words[start:end], roles[start] == HOME)
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)], ["a", "b"])
 
 
@@ -236,11 +248,11 @@ def near_words(words: DataFrame) -> DataFrame:
     for length in sizes:
         mine = fitted[length]
         tops[length] = grow(letter_counts(mine), np.arange(len(mine)), max(1, int(CELL * share)), lambda m: next(number))
-    deal = lambda cells: words.select("word").mapInArrow(lambda b: _deal(b, tops, cells), "cell bigint, share int, seeks boolean, word string")
-    crowded = deal({}).filter("not seeks").groupBy("cell").count().filter(F.col("count") > 2 * CELL).collect()
+    deal = lambda cells: words.select("word").mapInArrow(lambda b: _deal(b, tops, cells), "cell bigint, share int, role int, word string")
+    crowded = deal({}).filter(F.col("role") == MEMBER).groupBy("cell").count().filter(F.col("count") > 2 * CELL).collect()
     dealt = deal({r.cell: -(-r["count"] // CELL) for r in crowded})
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, but much work each
-    return dealt.repartition(tasks, "cell", "share").sortWithinPartitions("cell", "share", "seeks").mapInArrow(_search, "a string, b string")
+    return dealt.repartition(tasks, "cell", "share").sortWithinPartitions("cell", "share", "role").mapInArrow(_search, "a string, b string")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
