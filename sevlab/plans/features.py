@@ -24,10 +24,14 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw reports (wind recoded) with named 0/1 indicators for the three categories."""
+    """Raw reports (wind recoded) with named 0/1 indicators for the three categories.
+
+    The usual indicators always exist; those of further levels come after them."""
     df = normalize_wind_direction(read_table(spark, folder, "accident_reports"))
     levels = E.fit_levels(df, presets.ONE_HOT)
-    return df.select("ID", *[col.alias(name) for name, col in E.indicator_columns(levels)])
+    found = dict(E.indicator_columns(levels))
+    names = [*presets.INDICATORS, *[name for name in found if name not in presets.INDICATORS]]
+    return df.select("ID", *[found.get(name, F.lit(0)).alias(name) for name in names])
 
 
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +43,7 @@ def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
 def apply_fitted_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Reports from 2020 on, rescaled with ranges fitted on earlier reports (not clipped)."""
     df = read_table(spark, folder, "accident_reports")
-    before = F.substring("Start_Time", 1, 4) < F.lit("2020")
+    before = F.coalesce(F.substring("Start_Time", 1, 4) < F.lit("2020"), F.lit(False))
     fitting = df.where(before).select(*presets.SCALED_READINGS)
     ranges = E.fit_ranges(fitting, presets.SCALED_READINGS)
     applied = df.where(~before).select("ID", *presets.SCALED_READINGS)

@@ -42,7 +42,7 @@ SELECT ID, {cols} FROM accident_reports, ranges WHERE {apply_filter}"""
 
 MINMAX_SCALE_SQL = _scaled_select("true", "true")
 
-APPLY_FITTED_SCALER_SQL = _scaled_select("substr(Start_Time, 1, 4) < '2020'", "NOT (substr(Start_Time, 1, 4) < '2020')")
+APPLY_FITTED_SCALER_SQL = _scaled_select("substr(Start_Time, 1, 4) < '2020'", "NOT coalesce(substr(Start_Time, 1, 4) < '2020', false)")
 
 LABEL_LEVELS_SQL = f"""WITH {CLEANED_CTE}
 SELECT Severity, (row_number() OVER (ORDER BY Severity) - 1)::INT AS label_index, count(*) AS rows

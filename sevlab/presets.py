@@ -94,6 +94,22 @@ ROAD_FLAGS = (
 # Categorical columns replaced by named 0/1 indicators (first level omitted).
 ONE_HOT = ("Side", "Civil_Twilight", "Wind_Direction")
 
+# Indicators that always exist, whether or not their level occurs.
+INDICATORS = (
+    "Side_N",
+    "Side_R",
+    "Civil_Twilight_Night",
+    "Wind_Direction_E",
+    "Wind_Direction_N",
+    "Wind_Direction_NE",
+    "Wind_Direction_NW",
+    "Wind_Direction_S",
+    "Wind_Direction_SE",
+    "Wind_Direction_SW",
+    "Wind_Direction_VAR",
+    "Wind_Direction_W",
+)
+
 # Numeric report columns rescaled to [0, 1] by the min-max scaler queries.
 SCALED_READINGS = (
     "Start_Lat",
@@ -112,6 +128,7 @@ DURATION = "Time_Duration_min"
 NULL_TOKENS = (
     "NA",
     "N/A",
+    "n/a",
     "NaN",
     "nan",
     "-NaN",

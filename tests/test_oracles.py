@@ -60,21 +60,13 @@ CASES = (
 )
 
 
-# The indicator columns follow the levels present; the reference SQL names
-# every level, and all of them occur from the sf0.01 tables on.
-SMALL_CASES = [c for c in CASES if c[2] != "one_hot_categories"]
 
-
-@pytest.mark.parametrize("module,sql_module,name", SMALL_CASES, ids=[c[2] for c in SMALL_CASES])
+@pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
 def test_matches_reference_sql_small(spark, small, module, sql_module, name):
     assert_same(getattr(module, name)(spark, small), small, getattr(sql_module, f"{name.upper()}_SQL"))
 
 
-def test_one_hot_matches_reference_sql(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    assert_same(features.one_hot_categories(spark, folder), folder, features_sql.ONE_HOT_CATEGORIES_SQL)
-
 
-@pytest.mark.parametrize("module,sql_module,name", SMALL_CASES, ids=[c[2] for c in SMALL_CASES])
+@pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
 def test_matches_reference_sql_odd(spark, odd, module, sql_module, name):
     assert_same(getattr(module, name)(spark, odd), odd, getattr(sql_module, f"{name.upper()}_SQL"))
