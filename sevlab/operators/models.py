@@ -12,10 +12,11 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import random
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -25,7 +26,8 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,10 @@ class SeverityModel:
         scored = scored.withColumn(out, label_from_index(F.col("prediction"), self.label_levels))
         return scored.drop("features", "rawPrediction", "probability")
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with the predicted label, as MLlib models name it."""
+        return self.predict(df)
+
     def feature_importance(self) -> list[tuple[str, float]]:
         if not hasattr(self.model, "featureImportances"):
             raise ValueError(f"a {self.kind} model has no feature importances")
@@ -111,8 +117,21 @@ class SeverityModel:
         )
 
 
-def with_label(df: DataFrame, label_levels: Sequence) -> DataFrame:
-    return df.withColumn("label", label_index(presets.TARGET, label_levels).cast("double"))
+def with_label(df: DataFrame, label_levels: Sequence, weights: Mapping | None = None) -> DataFrame:
+    """Adds the label's index and its rows' weight, 1 unless ``weights`` has the label."""
+    weight = F.lit(1.0)
+    for label, value in (weights or {}).items():
+        weight = F.when(F.col(presets.TARGET) == label, F.lit(float(value))).otherwise(weight)
+    return df.withColumns({"label": label_index(presets.TARGET, label_levels).cast("double"), "weight": weight})
+
+
+def balanced_weights(counts: Mapping[object, int]) -> dict:
+    """A weight for each class that gives all classes the same total: n / (k n_c)."""
+    return {label: sum(counts.values()) / (len(counts) * n) for label, n in counts.items()}
+
+
+def weighted(estimator, weights: Mapping | None):
+    return estimator.setWeightCol("weight") if weights else estimator
 
 
 def test_metrics(model: SeverityModel, test: DataFrame | None) -> dict | None:
@@ -136,6 +155,7 @@ def train_logistic_regression(
     c: float = 1.0,
     max_iter: int = 500,
     ranges: Mapping | None = None,
+    weights: Mapping | None = None,
 ) -> SeverityModel:
     """Min-max scale (ranges from train unless given), then a multinomial
     logistic regression with an L2 penalty of strength ``c`` on the weights.
@@ -147,7 +167,7 @@ def train_logistic_regression(
     n = train.count()
     ranges = dict(ranges) if ranges is not None else fit_ranges(train, list(feature_cols))
     shell = SeverityModel("logistic_regression", None, list(feature_cols), list(label_levels), ranges=ranges)
-    data = spread(with_label(shell.assemble(train), label_levels))
+    data = spread(with_label(shell.assemble(train), label_levels, weights))
     lr = LogisticRegression(
         family="multinomial",
         maxIter=max_iter,
@@ -157,7 +177,7 @@ def train_logistic_regression(
         fitIntercept=True,
         tol=1e-6,
     )
-    shell.model = lr.fit(data)
+    shell.model = weighted(lr, weights).fit(data)
     shell.params = {"C": c, "max_iter": max_iter}
     return shell
 
@@ -176,14 +196,14 @@ def _tree(max_depth: int | None, min_leaf: int, seed: int) -> DecisionTreeClassi
 
 
 def _forest(
-    n_trees: int, max_depth: int | None, min_leaf: int, bootstrap: bool, subset: str, seed: int
+    n_trees: int, max_depth: int | None, min_leaf: int, bootstrap: bool, subset: str, seed: int, share: float = 1.0
 ) -> RandomForestClassifier:
     return RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=UNLIMITED_DEPTH if max_depth is None else int(max_depth),
         minInstancesPerNode=int(min_leaf),
         bootstrap=bootstrap,
-        subsamplingRate=1.0,
+        subsamplingRate=share,
         featureSubsetStrategy=subset,
         impurity="gini",
         maxBins=MAX_BINS,
@@ -211,10 +231,11 @@ def fit_decision_tree(
     min_samples_split: int | None,
     min_samples_leaf: int,
     seed: int = presets.SEED_MODEL,
+    weights: Mapping | None = None,
 ) -> SeverityModel:
     shell = SeverityModel("decision_tree", None, list(feature_cols), list(label_levels))
-    data = spread(with_label(shell.assemble(train), label_levels))
-    fitted = _tree(max_depth, min_samples_leaf, seed).fit(data)
+    data = spread(with_label(shell.assemble(train), label_levels, weights))
+    fitted = weighted(_tree(max_depth, min_samples_leaf, seed), weights).fit(data)
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, DecisionTreeClassificationModel
     )
@@ -234,12 +255,15 @@ def fit_forest(
     bootstrap: bool,
     subset: str,
     seed: int = presets.SEED_MODEL,
+    weights: Mapping | None = None,
+    share: float = 1.0,
 ) -> SeverityModel:
+    """``share``: size of each tree's sample as a share of the rows."""
     shell = SeverityModel(kind, None, list(feature_cols), list(label_levels))
-    data = spread(with_label(shell.assemble(train), label_levels))
+    data = spread(with_label(shell.assemble(train), label_levels, weights))
     # Cached node ids are checkpointed every few passes, into the shared folder.
     ensure_checkpoint_dir(train.sparkSession)
-    fitted = _forest(n_trees, max_depth, min_samples_leaf, bootstrap, subset, seed).fit(data)
+    fitted = weighted(_forest(n_trees, max_depth, min_samples_leaf, bootstrap, subset, seed, share), weights).fit(data)
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, RandomForestClassificationModel
     )
@@ -254,6 +278,52 @@ def fit_forest(
     return shell
 
 
+def fit_bags(
+    train: DataFrame,
+    feature_cols: Sequence[str],
+    label_levels: Sequence,
+    n_trees: Sequence[int],
+    max_depth: int | None = None,
+    min_samples_split: int | None = None,
+    min_samples_leaf: int = 1,
+    max_samples: float = 1.0,
+    max_features: float = 1.0,
+    seed: int = presets.SEED_MODEL,
+    parallelism: int = 1,
+) -> list[SeverityModel]:
+    """Bagged trees for each of the sizes ``n_trees``; the smaller ones are the first trees of the largest.
+
+    Every tree is grown on a bootstrap sample of ``max_samples`` of the rows and may split on its own
+    draw of ``max_features`` of the features.  The others are set to zero while it grows, so it never uses them,
+    and all trees together form an ordinary MLlib forest, which averages their probabilities."""
+    spark = train.sparkSession
+    shell = SeverityModel("bagged_trees", None, list(feature_cols), list(label_levels))
+    data = spread(cut_lineage(with_label(shell.assemble(train), label_levels).select("label", "features"), "bag-rows"))
+    ensure_checkpoint_dir(spark)
+    width = len(feature_cols)
+
+    def grow(number: int) -> list[T.Node]:
+        drawn = set(random.Random(f"{seed}:{number}").sample(range(width), max(1, int(max_features * width))))
+        mask = ElementwiseProduct(scalingVec=Vectors.dense([float(i in drawn) for i in range(width)]), inputCol="features", outputCol="drawn")
+        forest = _forest(1, max_depth, min_samples_leaf, True, "all", seed + number, max_samples).setFeaturesCol("drawn")
+        path = scratch_path(spark, "bag")
+        forest.fit(mask.transform(data)).write().save(path)
+        return T.cut(T.read_trees(spark, path)[0], min_split=min_samples_split)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        running = [pool.submit(copy_context().run, grow, number) for number in range(max(n_trees))]
+        trees = [task.result() for task in running]
+    models = []
+    for size in n_trees:
+        # The frame of a forest of this size, into which the trees are put.
+        frame = scratch_path(spark, "frame")
+        _forest(size, 1, min_samples_leaf, True, "all", seed).fit(data).write().save(frame)
+        fitted = T.write_cut_model(spark, frame, scratch_path(spark, "bags"), dict(enumerate(trees[:size])), RandomForestClassificationModel)
+        settings = {"n_trees": size, "max_samples": max_samples, "max_features": max_features}
+        models.append(replace(shell, model=fitted, params=settings))
+    return models
+
+
 def sqrt_features(p: int) -> str:
     """floor(sqrt(p)) features per split, as MLlib's count form (its "sqrt" rounds up)."""
     return str(max(1, math.isqrt(p)))
@@ -344,25 +414,26 @@ def grid_search_forest(
 ) -> list[float]:
     """Mean held-out ``metric`` of each forest candidate over ``k`` stratified folds.
 
-    One deep forest is fitted per (leaf limit, bootstrap choice, fold) and cut for
-    every depth and split limit."""
+    One forest is fitted per (depth, leaf limit, bootstrap choice, fold) and cut for
+    every split limit."""
     spark = train.sparkSession
     cands = [(*tree_settings(c), bool(c.get("bootstrap", 1))) for c in candidates] or [(None, None, 1, True)]
-    cuts = sorted({c[:2] for c in cands}, key=str)
+    cuts = sorted({c[1] for c in cands}, key=str)
     subset = sqrt_features(len(feature_cols))
     ensure_checkpoint_dir(spark)
 
-    def fit(kind: tuple[int, bool], rows: DataFrame, held: DataFrame) -> dict[tuple, float]:
-        leaf, bootstrap = kind
-        fitted = _forest(n_trees, _deepest(cands), leaf, bootstrap, subset, seed).setLeafCol("leaf").fit(rows)
+    def fit(kind: tuple[int | None, int, bool], rows: DataFrame, held: DataFrame) -> dict[int | None, float]:
+        depth, leaf, bootstrap = kind
+        fitted = _forest(n_trees, depth, leaf, bootstrap, subset, seed).setLeafCol("leaf").fit(rows)
         path = scratch_path(spark, "cv-forest")
         fitted.write().save(path)
         nodes = T.read_forest(spark, path)
-        counts = T.count_cut_predictions(fitted.transform(held).select("label", "leaf"), [T.cut_leaf_shares(nodes, *c) for c in cuts])
+        counts = T.count_cut_predictions(fitted.transform(held).select("label", "leaf"), [T.cut_leaf_shares(nodes, None, split) for split in cuts])
         return {c: score_counts(n, metric) for c, n in zip(cuts, counts, strict=True)}
 
-    fits = _fit_folds(train, feature_cols, label_levels, k, fold_seed, sorted({c[2:] for c in cands}), fit)
-    return [sum(scores[c[:2]] for scores in fits[c[2:]]) / k for c in cands]
+    kinds = {(depth, leaf, bootstrap) for depth, _, leaf, bootstrap in cands}
+    fits = _fit_folds(train, feature_cols, label_levels, k, fold_seed, sorted(kinds, key=str), fit)
+    return [sum(scores[split] for scores in fits[depth, leaf, bootstrap]) / k for depth, split, leaf, bootstrap in cands]
 
 
 def best_candidate(scores: Sequence[float]) -> int:

@@ -8,7 +8,7 @@ a heavily repeated row is collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sevlab.functions.columns import parse_timestamp
@@ -98,3 +98,18 @@ def metrics_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     groups = (*GROUPS, "factor", "level")
     summary = M.evaluate(faced.select(*GROUPS, "Severity", "prediction", levels), groups)
     return summary.select(*groups, "rows", "accuracy", "precision", "balanced_accuracy")
+
+
+def prediction_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often predictions of a given confidence are right, per run, model and tenth of the probability.
+
+    ``calibration_error`` is the mean gap between confidence and accuracy over a model's predictions."""
+    scores = read_table(spark, folder, "scored_reports").distinct().where("probability between 0 and 1 and not isnan(probability)")
+    # Each bound that a probability reaches lifts it by one band; 1 itself stays in the last.
+    band = sum((F.col("probability") >= b / 10).cast("int") for b in range(1, 10))
+    bands = scores.groupBy(*GROUPS, band.alias("band")).agg(
+        F.count("*").alias("predictions"), F.avg("probability").alias("mean_probability"), F.avg((F.col("prediction") == F.col("Severity")).cast("int")).alias("accuracy")
+    )
+    all_bands = Window.partitionBy(*GROUPS)
+    gap = F.abs(F.col("accuracy") - F.col("mean_probability")) * F.col("predictions")
+    return bands.withColumn("calibration_error", F.sum(gap).over(all_bands) / F.sum("predictions").over(all_bands))

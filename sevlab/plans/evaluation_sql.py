@@ -84,3 +84,13 @@ SELECT m.run_id, m.model_name, m.factor, m.level, count(*) AS rows, avg((m.Sever
 FROM marked m LEFT JOIN precisions p ON p.run_id = m.run_id AND p.model_name = m.model_name AND p.factor = m.factor
   AND p.level IS NOT DISTINCT FROM m.level AND p.class = m.Severity
 GROUP BY m.run_id, m.model_name, m.factor, m.level"""
+
+PREDICTION_RELIABILITY_SQL = """WITH bands AS (
+  SELECT run_id, model_name,
+    CASE WHEN probability >= 0.9 THEN 9 WHEN probability >= 0.8 THEN 8 WHEN probability >= 0.7 THEN 7 WHEN probability >= 0.6 THEN 6
+         WHEN probability >= 0.5 THEN 5 WHEN probability >= 0.4 THEN 4 WHEN probability >= 0.3 THEN 3 WHEN probability >= 0.2 THEN 2
+         WHEN probability >= 0.1 THEN 1 ELSE 0 END AS band,
+    count(*) AS predictions, avg(probability) AS mean_probability, avg((prediction = Severity)::INT) AS accuracy
+  FROM (SELECT DISTINCT * FROM scored_reports) WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability) GROUP BY ALL)
+SELECT *, sum(abs(accuracy - mean_probability) * predictions) OVER model / sum(predictions) OVER model AS calibration_error
+FROM bands WINDOW model AS (PARTITION BY run_id, model_name)"""

@@ -22,6 +22,8 @@ from sevlab.operators import models as Mo
 from sevlab.operators.cleaning import apply_group_fill, clean_with_statistics, prepare_for_fill
 from sevlab.operators.encoding import engineer_features, feature_columns, fit_label_levels
 from sevlab.operators.sampling import sample_rows
+from sevlab.operators.sampling import stratified_folds as assign_folds
+from sevlab.operators.search import SummaryEvaluator, cross_validate
 from sevlab.plans.features import engineer_train_test_split
 from sevlab.plans.splits import sample_and_split_cleaned
 from sevlab.session import cut_lineage, lasting_path, latest_version, location_tag, passing_tables, publish_version
@@ -133,32 +135,48 @@ TUNED_KINDS = ("decision_tree", "random_forest")
 
 
 def tune(prep: Prepared, kind: str, grid: Mapping[str, Sequence], metric: str = "balanced_accuracy") -> Tuned:
-    """Search the grid of a decision tree or forest by cross-validation; other kinds
-    take the first value of each list."""
-    if kind not in TUNED_KINDS:
-        return Tuned({name: values[0] for name, values in grid.items()}, [])
+    """Search the whole grid of one kind of classifier by cross-validation.
+
+    Trees and forests are always scored; of other kinds a single candidate is taken as it is."""
     candidates = Mo.expand_grid(grid)
-    search = Mo.grid_search_tree if kind == "decision_tree" else Mo.grid_search_forest
-    scores = search(prep.rows_for(kind), prep.feature_cols, prep.label_levels, candidates, metric)
+    if kind not in TUNED_KINDS:
+        if len(candidates) == 1:
+            return Tuned(candidates[0], [])
+        fits = [lambda rows, c=c: [fit_rows(rows, prep.feature_cols, prep.label_levels, kind, c)] for c in candidates]
+        scores = [score for score, in cross_validate(training_folds(prep, kind), fits, [SummaryEvaluator(metric)])]
+    else:
+        search = Mo.grid_search_tree if kind == "decision_tree" else Mo.grid_search_forest
+        scores = search(prep.rows_for(kind), prep.feature_cols, prep.label_levels, candidates, metric)
     return Tuned(candidates[Mo.best_candidate(scores)], scores)
 
 
-def fit(prep: Prepared, kind: str, settings: Mapping) -> Mo.SeverityModel:
-    """One classifier with the given settings."""
-    data = prep.rows_for(kind), prep.feature_cols, prep.label_levels
+def training_folds(prep: Prepared, kind: str) -> DataFrame:
+    """The rows that a kind of classifier learns from, with a stratified ``fold``."""
+    rows = prep.rows_for(kind).select(presets.TARGET, *prep.feature_cols)
+    return cut_lineage(assign_folds(rows, presets.TARGET, presets.CV_FOLDS, presets.SEED_SAMPLE), "folds")
+
+
+def fit_rows(rows: DataFrame, feature_cols: list[str], label_levels: list, kind: str, settings: Mapping, weights: Mapping | None = None) -> Mo.SeverityModel:
+    """One classifier with the given settings; ``weights`` gives each severity's rows their weight."""
+    data = rows, feature_cols, label_levels
     if kind == "logistic_regression":
-        return Mo.train_logistic_regression(*data, c=1.0, max_iter=int(settings.get("max_iter", 500)))
+        return Mo.train_logistic_regression(*data, c=float(settings.get("C", 1.0)), max_iter=int(settings.get("max_iter", 500)), weights=weights)
     limits = Mo.tree_settings(settings)
     if kind == "decision_tree":
-        return Mo.fit_decision_tree(*data, *limits)
+        return Mo.fit_decision_tree(*data, *limits, weights=weights)
     if kind == "random_forest":
-        subset = Mo.sqrt_features(len(prep.feature_cols))
-        return Mo.fit_forest(kind, *data, 100, *limits, bool(settings.get("bootstrap", 1)), subset)
+        subset = Mo.sqrt_features(len(feature_cols))
+        return Mo.fit_forest(kind, *data, 100, *limits, bool(settings.get("bootstrap", 1)), subset, weights=weights)
     if kind == "bagged_trees":
-        return Mo.fit_forest(kind, *data, 10, *limits, True, "all")
+        return Mo.fit_forest(kind, *data, 10, *limits, True, "all", weights=weights)
     raise ValueError(f"unknown kind of classifier: {kind}")
 
 
+def fit(prep: Prepared, kind: str, settings: Mapping, weights: Mapping | None = None) -> Mo.SeverityModel:
+    """``fit_rows`` on what the kind learns from in a prepared split."""
+    return fit_rows(prep.rows_for(kind), prep.feature_cols, prep.label_levels, kind, settings, weights)
+
+
 def tune_and_fit(spark: SparkSession, folder: str, prep: Prepared, kind: str, metric: str = "balanced_accuracy") -> tuple[Mo.SeverityModel, Tuned]:
     tuned = tune(prep, kind, tuning_grid(spark, folder, kind), metric)
     return fit(prep, kind, tuned.settings), tuned
@@ -387,8 +405,6 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = presets.CV_FOLDS) -> DataFrame:
     """Engineered training rows with ``fold`` 0..k-1, even class shares per fold."""
-    from sevlab.operators.sampling import stratified_folds as assign_folds
-
     prep = prepare(spark, folder)
     return assign_folds(prep.train.drop("split"), presets.TARGET, k, presets.SEED_SAMPLE)
 

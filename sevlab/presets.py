@@ -214,3 +214,6 @@ REQUIRED_IN_FEED = ("ID", "Severity", "Start_Time", "End_Time", "State", "Wind_D
 SEVERITY_FACTORS = (
     "State", "Side", "Weather_Condition", "Wind_Direction", "Civil_Twilight", "Start_Year", "Start_Month", "Start_Weekday", "Start_Hour",
 )
+
+# Categories compared between the history and new deliveries, besides the numeric readings.
+DRIFT_CATEGORIES = ("State", "Side", "Weather_Condition", "Civil_Twilight", "Wind_Direction")

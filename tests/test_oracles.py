@@ -48,6 +48,7 @@ EVALUATION_JOBS = [
     "model_leaderboard",
     "select_best_model",
     "metrics_by_condition",
+    "prediction_reliability",
 ]
 FEATURE_JOBS = ["category_levels", "minmax_scale", "apply_fitted_scaler", "label_levels", "one_hot_categories"]
 
