@@ -36,6 +36,8 @@ FITTED = 1 << 16
 CELL, LEAF = 32768, 64
 # Roles of a word in a cell: held there, or seeking near words there, in its own cell or another.
 MEMBER, HOME, AWAY = 0, 1, 2
+# Longest list of words that is sent to every task, some 30 MB.
+SENT = 1 << 18
 # Letters of the pairs that are verified at once.
 PAIR_BYTES = 1 << 22
 
@@ -262,7 +264,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     roots = cut_lineage(forms.select("word", "form", F.col("form").alias("root")), "roots")
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = join_lookup(roots, onward, ["root"], lookup_rows=roots.count())
+        moved = join_lookup(roots, onward, ["root"], row_limit=SENT)
         roots = cut_lineage(moved.select("word", "form", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if roots.filter("moved").isEmpty():
             return roots.drop("moved")
@@ -278,8 +280,7 @@ def group_spellings(words: DataFrame, times: int = 2) -> DataFrame:
     words = cut_lineage(words.select("word", "n"), "words")
     pairs = cut_lineage(near_words(words), "near-words")
     both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near")).union(pairs.select("b", "a"))
-    total = words.count()
-    counted = join_lookup(both, words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), ["near"], "inner", lookup_rows=total)
+    counted = join_lookup(both, words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), ["near"], "inner", SENT)
     first = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("near")))
     best = counted.groupBy("word").agg(F.count("*").alias("n_near"), first.alias("best"))
     kept = F.col("best.n") <= -times * F.col("n")
