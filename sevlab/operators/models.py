@@ -289,7 +289,7 @@ def fit_bags(
     max_samples: float = 1.0,
     max_features: float = 1.0,
     seed: int = presets.SEED_MODEL,
-    parallelism: int = 1,
+    parallelism: int = 4,
 ) -> list[SeverityModel]:
     """Bagged trees for each of the sizes ``n_trees``; the smaller ones are the first trees of the largest.
 
@@ -298,7 +298,8 @@ def fit_bags(
     and all trees together form an ordinary MLlib forest, which averages their probabilities."""
     spark = train.sparkSession
     shell = SeverityModel("bagged_trees", None, list(feature_cols), list(label_levels))
-    data = spread(cut_lineage(with_label(shell.assemble(train), label_levels).select("label", "features"), "bag-rows"))
+    # Trees are grown side by side, so a small table needn't be spread over all cores for each.
+    data = cut_lineage(with_label(shell.assemble(train), label_levels).select("label", "features"), "bag-rows")
     ensure_checkpoint_dir(spark)
     width = len(feature_cols)
 

@@ -38,7 +38,7 @@ class DistanceEvaluator(Evaluator):
         return -float(dataset.agg(F.avg(F.abs(F.col(self.prediction) - F.col(self.label)))).first()[0] or 0.0)
 
 
-def cross_validate(folded: DataFrame, fits: Sequence[Callable[[DataFrame], Sequence]], evaluators: Sequence[Evaluator], parallelism: int = 8) -> list[list[float]]:
+def cross_validate(folded: DataFrame, fits: Sequence[Callable[[DataFrame], Sequence]], evaluators: Sequence[Evaluator], parallelism: int = 16) -> list[list[float]]:
     """For each candidate its mean score by each of ``evaluators``; greater is better in all of them.
 
     ``folded`` has a column ``fold``; each fold is held out once.  Each of ``fits`` takes the other folds'
