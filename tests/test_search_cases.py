@@ -98,3 +98,14 @@ def test_logistic_regression_and_bagging_are_tuned_by_both_scores(spark, small,
             assert best.mean_score == max(r.mean_score for r in mine) and 0 < best.test_precision <= 1
             assert all(r.test_precision is None for r in mine if not r.is_best)
             assert all(r.mean_score <= 0 for r in mine) == (scoring == "severity_distance")
+
+
+def test_jobs_on_all_rows(spark, small, monkeypatch):
+    grids = {"logistic_regression": {"max_iter": [20]}, "bagged_trees": {"max_depth": [3], "min_samples_leaf": [10]}}
+    monkeypatch.setattr(MP, "tuning_grid", lambda spark, folder, kind: grids.get(kind, {"max_depth": [2], "min_samples_leaf": [10]}))
+    found = tuning.balance_severity_classes(spark, small).collect()
+    sizes = {r.Severity: r.support for r in found}
+    assert len(found) == 4 * 2 * len(sizes) and all(r.support == sizes[r.Severity] for r in found)
+    assert all(r.class_weight == 1 for r in found if r.weighting == "none")
+    forest = tuning.tune_forest_on_all_rows(spark, small).first()
+    assert forest.test_rows == sum(sizes.values()) and forest.recall == pytest.approx(forest.accuracy)
