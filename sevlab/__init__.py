@@ -7,4 +7,4 @@ evaluation.  Every step is a DataFrame transformation or an MLlib job, so the
 same code runs on a laptop and on a cluster.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -10,7 +10,6 @@ searches submit independent fits from a small thread pool so they overlap.
 from __future__ import annotations
 
 import itertools
-import json
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field, replace
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -27,7 +27,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,32 +54,46 @@ NODE_MEMORY_MB = 1024
 METRIC_NAMES = ("accuracy", "precision", "recall", "f1")
 
 
-@dataclass
-class SeverityModel:
-    """A fitted classifier with everything needed to score engineered rows."""
+@dataclass(eq=False)
+class SeverityModel(Transformer, MLWritable, MLReadable):
+    """A fitted classifier with everything needed to score engineered rows.
+
+    A stage of an MLlib pipeline like any other.  ``scaler`` is a fitted MLlib
+    transformer of the feature vector, such as a StandardScalerModel; it is applied as
+    it is and saved with the classifier."""
 
     kind: str
     model: object
     feature_cols: list[str]
     label_levels: list
-    params: dict = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)
     ranges: dict | None = None
-    levels: dict | None = None
+    scaler: Transformer | None = None
+
+    def __post_init__(self) -> None:
+        super().__init__()
 
     def assemble(self, df: DataFrame) -> DataFrame:
+        """Adds the scaled feature vector as ``features``."""
         if self.ranges:
             df = apply_ranges(df, self.ranges)
-        return VectorAssembler(inputCols=self.feature_cols, outputCol="features").transform(df)
+        if self.scaler is None:
+            return VectorAssembler(inputCols=self.feature_cols, outputCol="features").transform(df)
+        vector, scaled = self.scaler.getInputCol(), self.scaler.getOutputCol()
+        return self.scaler.transform(VectorAssembler(inputCols=self.feature_cols, outputCol=vector).transform(df)).select(
+            *[F.col(f"`{c}`") for c in df.columns], F.col(scaled).alias("features")
+        )
 
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add ``out``: the predicted label (not its index)."""
+    def predict(self, df: DataFrame, out: str = "prediction", probability: str | None = None) -> DataFrame:
+        """Add ``out``: the predicted label (not its index), and its probability under the name given."""
         scored = self.model.transform(self.assemble(df).drop(out))
         scored = scored.withColumn(out, label_from_index(F.col("prediction"), self.label_levels))
-        return scored.drop("features", "rawPrediction", "probability")
+        if probability:
+            scored = scored.withColumn("probability", F.array_max(vector_to_array("probability"))).withColumnRenamed("probability", probability)
+        return scored.drop("features", "rawPrediction", *([] if probability else ["probability"]))
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """``df`` with the predicted label, as MLlib models name it."""
-        return self.predict(df)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predict(dataset)
 
     def feature_importance(self) -> list[tuple[str, float]]:
         if not hasattr(self.model, "featureImportances"):
@@ -85,36 +101,45 @@ class SeverityModel:
         values = self.model.featureImportances.toArray()
         return list(zip(self.feature_cols, (float(v) for v in values)))
 
-    def save(self, path: str) -> None:
-        """Write the MLlib model and its metadata under ``path`` (replacing it)."""
-        spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/model")
-        meta = {
-            "kind": self.kind,
-            "feature_cols": self.feature_cols,
-            "label_levels": self.label_levels,
-            "params": self.params,
-            "ranges": self.ranges,
-            "levels": self.levels,
-        }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-            f"{path}/meta"
-        )
+    def write(self) -> MLWriter:
+        return _SeverityModelWriter(self)
 
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> SeverityModel:
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        cls = {
-            "logistic_regression": LogisticRegressionModel,
-            "decision_tree": DecisionTreeClassificationModel,
-            "random_forest": RandomForestClassificationModel,
-            "bagged_trees": RandomForestClassificationModel,
-        }[meta["kind"]]
-        ranges = {k: tuple(v) for k, v in meta["ranges"].items()} if meta["ranges"] else None
-        return SeverityModel(
-            meta["kind"], cls.load(f"{path}/model"), meta["feature_cols"], meta["label_levels"],
-            meta["params"], ranges, meta["levels"],
-        )
+    @classmethod
+    def read(cls) -> MLReader:
+        return _SeverityModelReader()
+
+
+SAVED_FIELDS = ("kind", "feature_cols", "label_levels", "settings", "ranges")
+CLASSIFIERS = {
+    "logistic_regression": LogisticRegressionModel,
+    "decision_tree": DecisionTreeClassificationModel,
+    "random_forest": RandomForestClassificationModel,
+    "bagged_trees": RandomForestClassificationModel,
+}
+
+
+class _SeverityModelWriter(MLWriter):
+    def __init__(self, instance: SeverityModel) -> None:
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        model = self.instance
+        about = {name: getattr(model, name) for name in SAVED_FIELDS}
+        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, {"about": about, "scaled": model.scaler is not None})
+        model.model.write().save(f"{path}/classifier")
+        if model.scaler is not None:
+            PipelineModel([model.scaler]).write().save(f"{path}/scaler")
+
+
+class _SeverityModelReader(MLReader):
+    def load(self, path: str) -> SeverityModel:
+        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        about = saved["about"]
+        if about["ranges"]:
+            about["ranges"] = {c: tuple(r) for c, r in about["ranges"].items()}
+        scaler = PipelineModel.load(f"{path}/scaler").stages[0] if saved["scaled"] else None
+        return SeverityModel(model=CLASSIFIERS[about["kind"]].load(f"{path}/classifier"), scaler=scaler, **about)
 
 
 def with_label(df: DataFrame, label_levels: Sequence, weights: Mapping | None = None) -> DataFrame:
@@ -156,17 +181,20 @@ def train_logistic_regression(
     max_iter: int = 500,
     ranges: Mapping | None = None,
     weights: Mapping | None = None,
+    scaler: Transformer | None = None,
 ) -> SeverityModel:
-    """Min-max scale (ranges from train unless given), then a multinomial
-    logistic regression with an L2 penalty of strength ``c`` on the weights.
+    """Scale by the fitted ``scaler`` if given, else to the range of each feature (from train
+    unless given), then a multinomial logistic regression with an L2 penalty of strength
+    ``c`` on the weights.
 
     The C-parameterised objective ``C * sum(loss) + |w|^2 / 2`` divided by
     ``C * n`` is MLlib's ``mean(loss) + regParam * |w|^2 / 2`` with
     ``regParam = 1 / (C * n)``; intercepts are not penalised in either.
     """
     n = train.count()
-    ranges = dict(ranges) if ranges is not None else fit_ranges(train, list(feature_cols))
-    shell = SeverityModel("logistic_regression", None, list(feature_cols), list(label_levels), ranges=ranges)
+    if scaler is None:
+        ranges = dict(ranges) if ranges is not None else fit_ranges(train, list(feature_cols))
+    shell = SeverityModel("logistic_regression", None, list(feature_cols), list(label_levels), ranges=ranges, scaler=scaler)
     data = spread(with_label(shell.assemble(train), label_levels, weights))
     lr = LogisticRegression(
         family="multinomial",
@@ -178,7 +206,7 @@ def train_logistic_regression(
         tol=1e-6,
     )
     shell.model = weighted(lr, weights).fit(data)
-    shell.params = {"C": c, "max_iter": max_iter}
+    shell.settings = {"C": c, "max_iter": max_iter}
     return shell
 
 
@@ -239,7 +267,7 @@ def fit_decision_tree(
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, DecisionTreeClassificationModel
     )
-    shell.params = {"max_depth": max_depth, "min_samples_split": min_samples_split, "min_samples_leaf": min_samples_leaf}
+    shell.settings = {"max_depth": max_depth, "min_samples_split": min_samples_split, "min_samples_leaf": min_samples_leaf}
     return shell
 
 
@@ -267,7 +295,7 @@ def fit_forest(
     shell.model = apply_split_limit(
         train.sparkSession, fitted, min_samples_split, min_samples_leaf, RandomForestClassificationModel
     )
-    shell.params = {
+    shell.settings = {
         "n_trees": n_trees,
         "max_depth": max_depth,
         "min_samples_split": min_samples_split,
@@ -321,7 +349,7 @@ def fit_bags(
         _forest(size, 1, min_samples_leaf, True, "all", seed).fit(data).write().save(frame)
         fitted = T.write_cut_model(spark, frame, scratch_path(spark, "bags"), dict(enumerate(trees[:size])), RandomForestClassificationModel)
         settings = {"n_trees": size, "max_samples": max_samples, "max_features": max_features}
-        models.append(replace(shell, model=fitted, params=settings))
+        models.append(replace(shell, model=fitted, settings=settings))
     return models
 
 

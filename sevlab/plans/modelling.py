@@ -14,13 +14,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevlab import __version__, presets
 from sevlab.operators import models as Mo
-from sevlab.operators.cleaning import apply_group_fill, clean_with_statistics, prepare_for_fill
+from sevlab.operators.cleaning import clean_with_statistics
 from sevlab.operators.encoding import engineer_features, feature_columns, fit_label_levels
+from sevlab.operators.preparation import ReportPreparation
 from sevlab.operators.sampling import sample_rows
 from sevlab.operators.sampling import stratified_folds as assign_folds
 from sevlab.operators.search import SummaryEvaluator, cross_validate
@@ -73,8 +75,12 @@ def prepare_cleaned(
     """Sample cleaned reports (all if ``sample_size`` is None) and split them, by default
     80/20 with even class shares, and engineer both sides with a vocabulary fitted
     on train."""
-    split = cut_lineage(sample_and_split_cleaned(cleaned, sample_size, test_size, seed, stratify), "split")
-    feats, levels = engineer_train_test_split(split)
+    return engineer_split(sample_and_split_cleaned(cleaned, sample_size, test_size, seed, stratify), fill_stats)
+
+
+def engineer_split(split: DataFrame, fill_stats: DataFrame) -> Prepared:
+    """Cleaned reports with a ``split`` of ``train`` and ``test`` as features, all learned from the train side."""
+    feats, levels = engineer_train_test_split(cut_lineage(split, "split"))
     feats = cut_lineage(feats, "features")
     train = feats.where(F.col("split") == "train")
     return Prepared(feats, feature_columns(feats), fit_label_levels(train), levels, fill_stats)
@@ -220,13 +226,18 @@ def train_bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every model's candidate settings, numbered in grid-search order."""
-    grids = read_table(spark, folder, "tuning_grids").select("model_name").distinct().collect()
-    rows = []
-    for (name,) in sorted(grids):
-        for no, cand in enumerate(Mo.expand_grid(tuning_grid(spark, folder, name))):
-            rows += [(name, no, p, float(v)) for p, v in cand.items()]
-    return spark.createDataFrame(rows, "model_name string, candidate_no int, param_name string, value double")
+    """Every model's candidate settings, numbered in grid-search order.
+
+    A candidate's number, read in mixed radix, gives the position of each of its values."""
+    grids = read_table(spark, folder, "tuning_grids")
+    ordered = F.sort_array(F.collect_set(F.struct("value_order", "value")))
+    lists = grids.groupBy("model_name", "param_name").agg(ordered["value"].alias("options"))
+    models = lists.groupBy("model_name").agg(F.sort_array(F.collect_list(F.struct("param_name", "options"))).alias("params"))
+    combinations = lambda params: F.aggregate(params, F.lit(1), lambda n, p: n * F.size(p["options"]))
+    numbered = models.select("*", F.explode(F.sequence(F.lit(0), combinations(F.col("params")) - 1)).alias("candidate_no"))
+    each = numbered.select("*", F.posexplode("params").alias("place", "param"))
+    each = each.withColumn("stride", combinations(F.slice("params", F.col("place") + 2, F.size("params"))))
+    return each.select("model_name", "candidate_no", "param.param_name", F.expr("param.options[(candidate_no div stride) % size(param.options)]").alias("value"))
 
 
 def grid_search(spark: SparkSession, folder: str, model_name: str = "decision_tree", metric: str = "balanced_accuracy") -> DataFrame:
@@ -314,26 +325,28 @@ def model_home(spark: SparkSession, folder: str) -> str:
     return lasting_path(spark, MODEL_DIR_CONF, "models", location_tag(folder), f"best_severity_model-v{__version__}")
 
 
-def save_bundle(path: str, model: Mo.SeverityModel, prep: Prepared) -> None:
-    """Save the classifier with its preprocessing (vocabulary, scaler ranges, fill values)
-    and the engineered test rows.
+def as_pipeline(model: Mo.SeverityModel, fill_stats: DataFrame, levels: Mapping[str, Sequence[str]]) -> PipelineModel:
+    """Raw reports to predictions: the classifier behind the preparation it was trained with."""
+    return PipelineModel([ReportPreparation(fill_stats, levels, model.feature_cols), model])
+
 
-    Each save is a version of its own.  It counts once its name is in the table of
+def save_model(spark: SparkSession, path: str, pipeline: PipelineModel) -> str:
+    """Save a pipeline as a new version at ``path`` and return the version's folder.
+
+    Earlier versions stay as they are.  A version counts once its name is in the table of
     versions, which is written last, so readers never see half a model."""
     version = uuid.uuid4().hex
-    model.levels = prep.levels
-    model.save(f"{path}/{version}/classifier")
-    prep.fill_stats.write.parquet(f"{path}/{version}/fill_statistics")
-    if prep.test is not None:
-        prep.test.write.parquet(f"{path}/{version}/test_rows")
-    publish_version(prep.fill_stats.sparkSession, path, version)
+    pipeline.write().save(f"{path}/{version}")
+    publish_version(spark, path, version)
+    return f"{path}/{version}"
 
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[Mo.SeverityModel, DataFrame]:
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The last pipeline saved at ``path``."""
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no saved model at {path}")
-    return Mo.SeverityModel.load(spark, f"{version}/classifier"), spark.read.parquet(f"{version}/fill_statistics")
+    return PipelineModel.load(version)
 
 
 def best_model_run(
@@ -348,7 +361,7 @@ def best_model_run(
         models = [tune_and_fit(spark, folder, prep, kind, tuning_metric)[0] for kind in presets.MODEL_ORDER]
         metrics = [Mo.test_metrics(model, prep.test) or {} for model in models]
         best = Mo.best_candidate([m.get(metric) or 0.0 for m in metrics])
-        save_bundle(path, models[best], prep)
+        save_model(spark, path, as_pipeline(models[best], prep.fill_stats, prep.levels))
     rows = [(model.kind, *[m.get(k) for k in Mo.METRIC_NAMES], i == best) for i, (model, m) in enumerate(zip(models, metrics, strict=True))]
     schema = "model_name string, " + ", ".join(f"{k} double" for k in Mo.METRIC_NAMES) + ", is_best boolean"
     return spark.createDataFrame(rows, schema)
@@ -359,31 +372,20 @@ def best_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     return best_model_run(spark, folder, model_home(spark, folder))
 
 
-def _saved_or_trained(spark: SparkSession, folder: str) -> tuple[Mo.SeverityModel, DataFrame]:
-    """The saved model and its fill values.  One is trained only where none was ever
-    saved; a saved one that can't be read raises and stays as it is."""
+def saved_or_trained(spark: SparkSession, folder: str) -> PipelineModel:
+    """The saved model.  One is trained only where none was ever saved; a saved one that
+    can't be read raises and stays as it is."""
     path = model_home(spark, folder)
     if latest_version(spark, path) is None:
         best_severity_model(spark, folder)
-    return load_bundle(spark, path)
-
-
-def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame) -> DataFrame:
-    """Predict the severity of raw reports with a saved model and its preprocessing.
-
-    Each report is recoded, parsed, calm-filled, filled from the saved
-    (State, Start_Month) values and engineered with the saved vocabulary.
-    Rows still missing a feature are not scored.  No label is needed and no
-    deduplication runs beyond one row per report number.
-    """
-    df = raw.withColumnRenamed("ID", "__report_id")
-    df = apply_group_fill(prepare_for_fill(df), fill_stats)
-    df = engineer_features(df, model.levels or {})
-    missing = [c for c in model.feature_cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"reports lack feature columns: {', '.join(missing)}")
-    df = df.select("__report_id", *model.feature_cols).na.drop(how="any", subset=model.feature_cols)
-    scored = model.predict(df, out="__pred").select(F.col("__report_id").alias("ID"), F.col("__pred").cast("int").alias("prediction"))
+    return load_model(spark, path)
+
+
+def score_reports(pipeline: PipelineModel, raw: DataFrame) -> DataFrame:
+    """Predict the severity of raw reports with a saved pipeline, one row per report number.
+
+    Reports that still miss a feature after filling are not scored.  No label is needed."""
+    scored = pipeline.transform(raw).select("ID", F.col("prediction").cast("int").alias("prediction"))
     if raw.isStreaming:  # rows are appended once, so the first of a report's copies counts
         return scored.dropDuplicates(["ID"])
     return scored.groupBy("ID").agg(F.min("prediction").alias("prediction"))
@@ -391,15 +393,15 @@ def score_reports(model: Mo.SeverityModel, fill_stats: DataFrame, raw: DataFrame
 
 def score_new_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Raw reports scored by the saved best model; one row per report number."""
-    model, stats = _saved_or_trained(spark, folder)
-    return score_reports(model, stats, read_table(spark, folder, "accident_reports"))
+    return score_reports(saved_or_trained(spark, folder), read_table(spark, folder, "accident_reports"))
 
 
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the saved best model and recompute its metrics on the test rows saved with it."""
-    model, _ = _saved_or_trained(spark, folder)
-    test = spark.read.parquet(f"{latest_version(spark, model_home(spark, folder))}/test_rows")
-    metrics = Mo.test_metrics(model, test)
+    """Reload the saved best model and measure it on the test side of the reports, split again as in training."""
+    preparation, model = saved_or_trained(spark, folder).stages
+    with passing_tables(spark):
+        test = sample_and_split_cleaned(clean_once(spark, folder)[0]).where(F.col("split") == "test")
+        metrics = Mo.test_metrics(model, engineer_features(test, preparation.levels))
     return _metrics_frame(spark, metrics, {"model_name": model.kind}, "model_name string")
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sevlab import __version__
-from sevlab.plans.modelling import _saved_or_trained
+from sevlab.plans.modelling import saved_or_trained
 from sevlab.session import lasting_path, location_tag
 from sevlab.streaming import jobs as J
 
@@ -31,9 +31,9 @@ def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports scored by the saved best model as they arrive."""
-    model, stats = _saved_or_trained(spark, folder)
+    pipeline = saved_or_trained(spark, folder)
     paths = stream_paths(spark, folder, "stream_score_reports")
-    J.stream_score_to(model, stats, J.read_stream(spark, folder, "accident_reports"), paths)
+    J.stream_score_to(pipeline, J.read_stream(spark, folder, "accident_reports"), paths)
     return spark.read.parquet(paths.table)
 
 

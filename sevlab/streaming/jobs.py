@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevlab.operators import metrics as M
-from sevlab.operators.models import SeverityModel
 from sevlab.sources.feed_csv import parse_records, survey_files
 
 
@@ -72,7 +72,7 @@ def ingested_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table).drop("batch")
 
 
-def stream_score_to(model: SeverityModel, fill_stats: DataFrame, reports: DataFrame, paths: StreamPaths) -> None:
+def stream_score_to(pipeline: PipelineModel, reports: DataFrame, paths: StreamPaths) -> None:
     """Append (ID, prediction) of arriving reports to ``paths.table``.
 
     Report numbers already scored are remembered in the streaming state, so
@@ -80,7 +80,7 @@ def stream_score_to(model: SeverityModel, fill_stats: DataFrame, reports: DataFr
     nothing twice."""
     from sevlab.plans.modelling import score_reports
 
-    scored = score_reports(model, fill_stats, reports)
+    scored = score_reports(pipeline, reports)
     _run(scored.writeStream.format("parquet").option("path", paths.table), paths)
 
 

@@ -39,7 +39,8 @@ def test_models_beat_majority_class(spark, small, run):
 
 def test_saved_model_reloads_and_predicts_the_same(spark, small, run):
     path, board = run
-    model, stats = MP.load_bundle(spark, path)
+    pipeline = MP.load_model(spark, path)
+    model = pipeline.stages[-1]
     winner = [r for r in board if r.is_best][0]
     assert model.kind == winner.model_name
     prep = MP.prepare(spark, small)
@@ -47,7 +48,7 @@ def test_saved_model_reloads_and_predicts_the_same(spark, small, run):
     assert metrics["precision"] == pytest.approx(winner.precision)
     assert metrics["accuracy"] == pytest.approx(winner.accuracy)
     raw = spark.read.parquet(f"{small}/accident_reports.parquet")
-    scored = MP.score_reports(model, stats, raw)
+    scored = MP.score_reports(pipeline, raw)
     assert scored.count() == scored.select("ID").distinct().count()
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= set(model.label_levels)
 

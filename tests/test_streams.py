@@ -62,21 +62,21 @@ def test_metrics_stream_restart_counts_late_and_repeated_rows(spark, small, scra
 def test_score_stream_restart(spark, small, scratch_dir):
     raw_src = f"{small}/accident_reports.parquet"
     raw = spark.read.parquet(raw_src)
-    from sevlab.plans.modelling import prepare
+    from sevlab.plans.modelling import as_pipeline, prepare
 
     prep = prepare(spark, small)
     model = Mo.fit_decision_tree(prep.train, prep.feature_cols, prep.label_levels, 5, None, 10)
-    model.levels = prep.levels
+    pipeline = as_pipeline(model, prep.fill_stats, prep.levels)
     n = pq.read_metadata(raw_src).num_rows
     inbox = os.path.join(scratch_dir, "inbox")
     os.makedirs(inbox)
     paths = J.StreamPaths(os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck"))
     _write_parts(raw_src, "accident_reports", inbox, [(0, n // 2)])
-    J.stream_score_to(model, prep.fill_stats, J.read_stream(spark, inbox, "accident_reports"), paths)
+    J.stream_score_to(pipeline, J.read_stream(spark, inbox, "accident_reports"), paths)
     _write_parts(raw_src, "accident_reports", inbox, [(0, n // 2), (n // 4, n)])
-    J.stream_score_to(model, prep.fill_stats, J.read_stream(spark, inbox, "accident_reports"), paths)
+    J.stream_score_to(pipeline, J.read_stream(spark, inbox, "accident_reports"), paths)
     got = sorted(map(tuple, spark.read.parquet(paths.table).collect()))
-    want = sorted(map(tuple, score_reports(model, prep.fill_stats, raw).collect()))
+    want = sorted(map(tuple, score_reports(pipeline, raw).collect()))
     assert got == want
     assert len({g[0] for g in got}) == len(got)
     assert spark.read.parquet(paths.table).where(F.col("prediction").isNull()).count() == 0
