@@ -98,5 +98,5 @@ def test_saved_pipeline_scores_raw_reports(spark, small, scratch_dir):
     loaded = PipelineModel.load(f"{scratch_dir}/model")
     want = MP.score_reports(MP.as_pipeline(model, prep.fill_stats, prep.levels), raw)
     got = loaded.transform(raw.drop("Severity")).select("ID", F.col("prediction").cast("int").alias("prediction")).distinct()
-    assert got.exceptAll(want).isEmpty() and got.count() == want.count() > 0
+    assert sorted(got.collect()) == sorted(want.collect()) and not got.isEmpty()
     assert loaded.stages[-1].settings == model.settings
