@@ -100,3 +100,9 @@ def test_saved_pipeline_scores_raw_reports(spark, small, scratch_dir):
     got = loaded.transform(raw.drop("Severity")).select("ID", F.col("prediction").cast("int").alias("prediction")).distinct()
     assert sorted(got.collect()) == sorted(want.collect()) and not got.isEmpty()
     assert loaded.stages[-1].settings == model.settings
+
+
+def test_saved_winner_measures_as_in_its_run(spark, small):
+    winner, = MP.best_severity_model(spark, small).where("is_best").drop("is_best").collect()
+    again = MP.evaluate_saved_model(spark, small).first()
+    assert again.model_name == winner.model_name and tuple(again)[1:] == pytest.approx(tuple(winner)[1:])
