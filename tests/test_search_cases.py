@@ -8,11 +8,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from sevlab import session
 from sevlab.operators import models as Mo
 from sevlab.operators.sampling import stratified_folds
 from sevlab.operators.search import DistanceEvaluator, SummaryEvaluator, cross_validate
 from sevlab.plans import modelling as MP
 from sevlab.plans import tuning
+from sevlab.session import spread
 
 COLUMNS = ["a", "b", "c", "d"]
 
@@ -43,6 +45,22 @@ def test_any_estimator_and_evaluator(spark, rows):
     assert scores[0][0] > scores[2][0]
 
 
+def test_fits_beside_others_get_a_task_for_so_many_rows(spark, rows, monkeypatch):
+    folded, fitted = stratified_folds(rows, "Severity", 3, 1).cache(), []
+
+    def fit(others):
+        fitted.append(spread(others).rdd.getNumPartitions())
+        return []
+
+    cross_validate(folded, [fit], [])
+    assert fitted == [1, 1, 1]
+    monkeypatch.setattr(session, "FIT_ROWS", 400)
+    fitted.clear()
+    cross_validate(folded, [fit], [])
+    assert fitted == [min(2, spark.sparkContext.defaultParallelism)] * 3
+    assert spread(rows).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism  # a fit on its own
+
+
 def test_bags_average_their_trees(spark, rows):
     few, many = Mo.fit_bags(rows, COLUMNS, [2, 3, 4], [2, 5], max_depth=4, min_samples_leaf=5, max_samples=0.5, max_features=0.5, parallelism=4)
     trees = many.model.trees
