@@ -1,5 +1,7 @@
 """Models judged year by year, on every report and on deliveries; saved pipelines and given scalings."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -106,3 +108,13 @@ def test_saved_winner_measures_as_in_its_run(spark, small):
     winner, = MP.best_severity_model(spark, small).where("is_best").drop("is_best").collect()
     again = MP.evaluate_saved_model(spark, small).first()
     assert again.model_name == winner.model_name and tuple(again)[1:] == pytest.approx(tuple(winner)[1:])
+
+
+def test_a_split_is_not_written_again_for_its_features(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(MP, "cut_lineage", lambda df, name: written.append(name) or df)
+    rows = [(k % 2 + 2, datetime(2019, 5, 1, k), datetime(2019, 5, 1, k, 30), "RL"[k % 2], "NS"[k // 3], ("train", "test")[k // 4]) for k in range(6)]
+    split = spark.createDataFrame(rows, "Severity int, Start_Time timestamp_ntz, End_Time timestamp_ntz, Side string, Wind_Direction string, split string")
+    prep = MP.engineer_split(split, split.limit(0))
+    assert written == ["features"]
+    assert (prep.train.count(), prep.test.count(), prep.label_levels) == (4, 2, [2, 3])
