@@ -19,6 +19,10 @@ from pyspark.sql.types import StructField, StructType
 
 # Texts are worked on in groups of about this many bytes, so memory does not grow with a batch.
 CHUNK_BYTES = 2 << 20
+# Arrow batches are worked on, and their results sent back, in slices of about this many bytes.
+SLICE_BYTES = 2 << 20
+# Bytes are hashed in blocks of this many, so that the tables of powers stay small.
+HASH_BYTES = 1 << 18
 
 
 def byte_table(*ranges: tuple[int, int]) -> np.ndarray:
@@ -59,12 +63,20 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, about SLICE_BYTES at a time."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def add_columns(df: DataFrame, work: Callable[[pa.RecordBatch], list], columns: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that ``work`` makes from its Arrow batches.
 
     ``columns`` names them as a schema string, in the order of the arrays that
     ``work`` returns.  They take the place of columns of the same name; those in
-    ``drop`` are left out and all others pass through."""
+    ``drop`` are left out and all others pass through.  ``work`` gets a slice of a batch at
+    a time, so a task's memory does not grow with the session's batch size."""
     new, names = StructType.fromDDL(columns), df.columns
     kept = [i for i, name in enumerate(names) if name not in {*new.names, *drop}]
     # Columns travel under plain names, since mapInArrow takes a dot for a nested field.
@@ -72,7 +84,7 @@ def add_columns(df: DataFrame, work: Callable[[pa.RecordBatch], list], columns:
     fields = [df.schema[i] for i in kept] + [*new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             arrays = [batch.column(i) for i in kept] + work(pa.RecordBatch.from_arrays(batch.columns, names))
             yield pa.RecordBatch.from_arrays(arrays, plain[: len(arrays)])
 
@@ -165,9 +177,9 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def _hash_long(data: np.ndarray) -> np.ndarray:
     """What hash_spans gives for the whole of ``data``, a block at a time."""
     total = 0
-    for at in range(0, len(data), CHUNK_BYTES):
-        block = BYTE_VALUES[data[at : at + CHUNK_BYTES]]
-        powers, _ = _powers(1 << CHUNK_BYTES.bit_length())
+    for at in range(0, len(data), HASH_BYTES):
+        block = BYTE_VALUES[data[at : at + HASH_BYTES]]
+        powers, _ = _powers(1 << HASH_BYTES.bit_length())
         total += int((block * powers[: len(block)]).sum()) * pow(_BASE, at, 1 << 64)
     return mix(np.array([(total + len(data)) % (1 << 64)], np.uint64))
 
@@ -178,8 +190,8 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     at = 0
     while at < len(out):
         base = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, side="right")))
-        if ends[to - 1] - base > CHUNK_BYTES:
+        to = max(at + 1, int(np.searchsorted(ends, base + HASH_BYTES, side="right")))
+        if ends[to - 1] - base > HASH_BYTES:
             out[at:to] = _hash_long(data[base : ends[at]])
         else:
             values = BYTE_VALUES[data[base : ends[to - 1]]]
