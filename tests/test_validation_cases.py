@@ -1,6 +1,7 @@
 """Models judged year by year, on every report and on deliveries; saved pipelines and given scalings."""
 
 from datetime import datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -118,3 +119,21 @@ def test_a_split_is_not_written_again_for_its_features(spark, monkeypatch):
     prep = MP.engineer_split(split, split.limit(0))
     assert written == ["features"]
     assert (prep.train.count(), prep.test.count(), prep.label_levels) == (4, 2, [2, 3])
+
+
+class Met(Exception):
+    """All fits of a run were under way at the same time."""
+
+
+@pytest.mark.parametrize("job", [V.backtest_by_year])
+def test_models_of_a_run_are_fitted_side_by_side(spark, small, monkeypatch, job):
+    together = Barrier(len(presets.MODEL_ORDER))
+
+    def fit(*_):
+        together.wait(timeout=60)
+        raise Met
+
+    monkeypatch.setattr(MP, "tune", lambda *_: MP.Tuned({}, []))
+    monkeypatch.setattr(MP, "fit", fit)
+    with pytest.raises(Met):
+        job(spark, small)
