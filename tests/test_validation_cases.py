@@ -12,6 +12,7 @@ from sevlab import presets
 from sevlab.operators import models as Mo
 from sevlab.operators.encoding import engineer_features, feature_columns, fit_levels
 from sevlab.plans import modelling as MP
+from sevlab.plans import tuning
 from sevlab.plans import validation as V
 from sevlab.plans.feed import ingest_report_csv
 from sevlab.plans.splits import cleaned
@@ -125,7 +126,7 @@ class Met(Exception):
     """All fits of a run were under way at the same time."""
 
 
-@pytest.mark.parametrize("job", [V.backtest_by_year])
+@pytest.mark.parametrize("job", [V.backtest_by_year, tuning.balance_severity_classes])
 def test_models_of_a_run_are_fitted_side_by_side(spark, small, monkeypatch, job):
     together = Barrier(len(presets.MODEL_ORDER))
 
