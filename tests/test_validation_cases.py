@@ -126,7 +126,7 @@ class Met(Exception):
     """All fits of a run were under way at the same time."""
 
 
-@pytest.mark.parametrize("job", [V.backtest_by_year, tuning.balance_severity_classes, MP.best_severity_model])
+@pytest.mark.parametrize("job", [V.backtest_by_year, tuning.balance_severity_classes, MP.best_severity_model, MP.compare_model_runs])
 def test_models_of_a_run_are_fitted_side_by_side(spark, small, monkeypatch, job):
     together = Barrier(len(presets.MODEL_ORDER))
 
