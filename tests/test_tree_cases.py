@@ -118,6 +118,31 @@ def test_cut_forest_predicts_like_the_model_written_back(spark):
         assert sorted(counts[n]) == sorted(tuple(r) for r in direct)
 
 
+def test_split_limit_on_a_table_of_nodes_equals_the_cut_of_each_tree(spark):
+    df = _data(spark)
+    for kind in ("decision_tree", "bagged_trees"):
+        single = kind == "decision_tree"
+        shell = Mo.fit_decision_tree(df, ["a", "b"], [1, 2], 6, None, 5) if single else Mo.fit_forest(kind, df, ["a", "b"], [1, 2], 7, 6, None, 5, True, "1")
+        model_class = DecisionTreeClassificationModel if single else RandomForestClassificationModel
+        path = f"{spark.conf.get('sevlab.model.dir')}/nodes-{kind}"
+        shell.model.write().overwrite().save(path)
+        for limit in (None, 60, 150, 10_000):
+            T.write_nodes(spark, path, f"{path}-{limit}", T.limit_splits(T.read_nodes(spark, path), limit), model_class)
+            expected = {t: T.cut(nodes, min_split=limit) for t, nodes in T.read_trees(spark, path).items()}
+            assert T.read_trees(spark, f"{path}-{limit}") == expected
+
+
+def test_trees_grown_on_some_features_name_them_by_their_place_among_all(spark):
+    df = _data(spark)
+    shell = Mo.fit_decision_tree(df, ["a", "b"], [1, 2], 4, None, 5)
+    path = f"{spark.conf.get('sevlab.model.dir')}/placed"
+    shell.model.write().overwrite().save(path)
+    nodes = T.read_nodes(spark, path)
+    before, after = (table["split"].to_pylist() for table in (nodes, T.place_features(nodes, [3, 7])))
+    assert {split["featureIndex"] for split in after} == {-1, 3, 7}
+    assert after == [{**split, "featureIndex": {-1: -1, 0: 3, 1: 7}[split["featureIndex"]]} for split in before]
+
+
 def test_score_counts_equals_the_distributed_metrics(spark):
     counts = [(1, 1, 5), (1, 2, 2), (2, 2, 4), (3, 1, 1), (2, 4, 3)]
     rows = spark.createDataFrame([(a, b) for a, b, n in counts for _ in range(n)], "Severity int, prediction int")
